@@ -61,10 +61,13 @@ def _record_struct(records: DataFrame):
 def batch_versions(valid: DataFrame) -> DataFrame:
     """One row per (batch, date, symbol): its record and whether the batch
     holds more than one distinct record for that key. Identical copies of a
-    record are not a conflict; null equals null and NaN equals NaN."""
+    record are not a conflict; null equals null and NaN equals NaN.
+
+    A batch is one poll: its id together with its fetch time, the pair that
+    orders batches. An id landed again at another time is a later batch."""
     rec = _record_struct(valid)
-    per_batch = valid.groupBy("batch_id", "trade_date", "symbol").agg(
-        F.min(rec).alias("lo"), F.max(rec).alias("hi"), F.max("fetched_at").alias("fetched_at"))
+    per_batch = valid.groupBy("batch_id", "fetched_at", "trade_date", "symbol").agg(
+        F.min(rec).alias("lo"), F.max(rec).alias("hi"))
     return per_batch.select(
         "batch_id", "trade_date", "symbol", "fetched_at",
         F.col("hi").alias("record"),

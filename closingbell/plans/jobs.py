@@ -248,8 +248,7 @@ def replay_daily_runs(store: TableStore, records: DataFrame) -> DataFrame:
     serving_mark = extract.high_water_mark(serving0)
     raw_max = extract.high_water_mark(raw0)
     valid = merge.valid_price_records(records).withColumn("fetch_day", F.to_date("fetched_at"))
-    versions = merge.batch_versions(valid).join(
-        valid.groupBy("batch_id").agg(F.max("fetch_day").alias("fetch_day")), "batch_id")
+    versions = merge.batch_versions(valid).withColumn("fetch_day", F.to_date("fetched_at"))
     bounds = records.agg(F.min(F.to_date("fetched_at")).alias("a"), F.max(F.to_date("fetched_at")).alias("b")).first()
     if bounds["a"] is None:
         return serving0
