@@ -4,12 +4,11 @@ Published money columns take a double, write it with 15 significant digits,
 and round that decimal to 2 places with halves away from zero. So
 1.89 / 1.08 * 7.86 = 13.754999999999999 becomes 13.755 and then 13.76.
 
-The JVM's `%.14e` formatting rounds the shortest round-trip digits of the
-double rather than its exact binary value, which can round up a value whose
-exact expansion lies just below a 15-digit half-way point (80236.41499999995).
-`with_cents` corrects that digit with an exact comparison against the half-way
-points, using an error-free product of doubles, so the whole expression stays
-in generated JVM code.
+Formatting the double as text would round its shortest round-trip digits
+rather than its exact binary value, and so round up a value whose exact
+expansion lies just below a 15-digit half-way point (80236.41499999995).
+`with_cents` rounds the exact value instead, with an error-free product of
+doubles and integer arithmetic, all in generated JVM code.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,66 +34,72 @@ def _two_product(a: Column, b: Column):
     return p, err
 
 
-def _compare_scaled(p: Column, err: Column, boundary: Column) -> Column:
-    """Sign of (p + err) - boundary, where boundary is a 16-digit integer.
-
-    The boundary may exceed 2**53, so it is split into a multiple of 1024 and
-    a remainder, both exact as doubles. p lies within a few units of the
-    boundary, so every subtraction below is exact.
-    """
-    lo = (boundary % 1024).cast("double")
-    hi = (boundary - boundary % 1024).cast("double")
-    d = (p - hi) - lo
-    return F.when(d > -err, 1).when(d < -err, -1).otherwise(0)
-
-
 def with_cents(df: DataFrame, values: dict) -> DataFrame:
     """Add DECIMAL(20,2) columns: for each name -> double Column, the value
-    written with 15 significant digits and rounded to cents, halves away from
+    rounded to 15 significant digits, then to cents with halves away from
     zero. Null, NaN and infinite values give null.
 
-    The work is staged over three narrow projections so that each
-    intermediate (digits, exponent, error-free product) is computed once per
-    row and every stage stays in whole-stage generated code.
+    For 1e-6 <= |x| < 1e15 the work is integer arithmetic: e = floor(log10|x|)
+    and t = 10**(14 - e), exact as a double because the JVM's `pow` is exact
+    for integral results; |x| * t is formed exactly as p + err with an
+    error-free product, so the 15-digit mantissa M is rounded on the exact
+    value; the cents are then M rounded half up at the right digit with `div`.
+    Other magnitudes (which round to 0.00, or exceed 15 integer digits) use a
+    decimal cast. The stages are narrow projections, each in generated code.
     """
     names = list(values)
     tmp = {n: f"__cents_{i}" for i, n in enumerate(names)}
-    stage1 = {}
+    s1 = {}
     for n in names:
         t = tmp[n]
         x = values[n]
-        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-        text = F.when(finite, F.format_string("%.14e", F.abs(x)))
-        stage1[f"{t}_x"] = x
-        stage1[f"{t}_m"] = F.regexp_replace(F.substring_index(text, "e", 1), r"\.", "").cast("long")
-        stage1[f"{t}_e"] = F.substring_index(text, "e", -1).cast("int")
-    df = df.withColumns(stage1)
-    stage2 = {}
+        ax = F.abs(x)
+        ok = x.isNotNull() & ~F.isnan(x) & (ax >= F.lit(1e-6)) & (ax < F.lit(1e15))
+        e = F.when(ok, F.floor(F.log10(ax))).cast("int")
+        s1[f"{t}_x"] = x
+        s1[f"{t}_ok"] = ok
+        s1[f"{t}_e"] = e
+        s1[f"{t}_t"] = F.pow(F.lit(10.0), F.lit(14) - e)
+    df = df.withColumns(s1)
+    s2 = {}
     for n in names:
         t = tmp[n]
-        ax = F.abs(F.col(f"{t}_x"))
-        power = F.concat(F.lit("1e"), (F.lit(15) - F.col(f"{t}_e")).cast("string")).cast("double")
-        p, err = _two_product(ax, power)
-        stage2[f"{t}_p"] = p
-        stage2[f"{t}_r"] = err
-    df = df.withColumns(stage2)
-    stage3 = {}
+        p, err = _two_product(F.abs(F.col(f"{t}_x")), F.col(f"{t}_t"))
+        s2[f"{t}_p"] = p
+        s2[f"{t}_r"] = err
+    df = df.withColumns(s2)
+    s3 = {}
     for n in names:
         t = tmp[n]
-        x, m, e = F.col(f"{t}_x"), F.col(f"{t}_m"), F.col(f"{t}_e")
         p, err = F.col(f"{t}_p"), F.col(f"{t}_r")
-        ax = F.abs(x)
-        in_range = (ax >= F.lit(1e-6)) & (ax < F.lit(1e15))
-        fixed = (F.when(in_range & (_compare_scaled(p, err, m * 10 - 5) < 0), m - 1)
-                  .when(in_range & (_compare_scaled(p, err, m * 10 + 5) > 0), m + 1)
-                  .otherwise(m))
-        digits15 = F.concat(fixed.cast("string"), F.lit("e"), (e - 14).cast("string")) \
-            .cast("decimal(38,18)")
-        magnitude = F.round(digits15, 2)
-        signed = F.when(x < 0, -magnitude).otherwise(magnitude)
-        stage3[n] = F.when(x.isNull() | F.isnan(x), F.lit(None).cast(MONEY)) \
-            .otherwise(signed.cast(MONEY))
-    df = df.withColumns(stage3)
+        m0 = F.rint(p)
+        diff = p - m0
+        mant = (m0 + F.when((diff == 0.5) & (err > 0), 1.0).otherwise(0.0)
+                - F.when((diff == -0.5) & (err < 0), 1.0).otherwise(0.0)).cast("long")
+        drop = F.lit(12) - F.col(f"{t}_e")
+        s3[f"{t}_m"] = mant
+        s3[f"{t}_d"] = drop
+        s3[f"{t}_pd"] = F.pow(F.lit(10.0), F.greatest(drop, F.lit(0))).cast("long")
+        s3[f"{t}_pu"] = F.pow(F.lit(10.0), F.greatest(-drop, F.lit(0))).cast("long")
+    df = df.withColumns(s3)
+    s4 = {}
+    for n in names:
+        t = tmp[n]
+        # Half up on the exact integer mantissa: add half of the dropped unit.
+        dropped = F.expr(f"({t}_m + {t}_pd div 2) div {t}_pd")
+        cents = F.when(F.col(f"{t}_d") > 0, dropped).otherwise(F.col(f"{t}_m") * F.col(f"{t}_pu"))
+        s4[f"{t}_c"] = cents
+    df = df.withColumns(s4)
+    s5 = {}
+    for n in names:
+        t = tmp[n]
+        x = F.col(f"{t}_x")
+        magnitude = F.col(f"{t}_c").cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")
+        exact = F.when(x < 0, -magnitude).otherwise(magnitude)
+        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+        other = F.round(F.when(finite, x).cast("decimal(38,18)"), 2)
+        s5[n] = F.when(F.col(f"{t}_ok"), exact).otherwise(other).cast(MONEY)
+    df = df.withColumns(s5)
     return df.drop(*[c for c in df.columns if c.startswith("__cents_")])
 
 
