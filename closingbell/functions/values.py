@@ -11,8 +11,9 @@ def nan_to_null(c: Column) -> Column:
 
 def usable_close(c: Column) -> Column:
     """True for a close above zero. NaN compares above every number in Spark,
-    so it is excluded explicitly; null gives false."""
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c > 0), F.lit(False))
+    so it is excluded explicitly. A null close gives false, never null, and
+    the plain conjunction lets the scan skip row groups on `close > 0`."""
+    return c.isNotNull() & ~F.isnan(c) & (c > 0)
 
 
 def same_value(a: Column, b: Column, numeric: bool = True) -> Column:
