@@ -115,15 +115,17 @@ def fail_on_conflicts(winners: DataFrame) -> None:
 
 
 def check_batch_keys(batch: DataFrame, keys: tuple | list) -> None:
-    """Raise on a null key or a key repeated in the batch."""
+    """Raise on a null key or a key repeated in the batch, in one pass."""
     null_key = None
     for k in keys:
         cond = F.col(k).isNull()
         null_key = cond if null_key is None else (null_key | cond)
-    if batch.where(null_key).limit(1).count():
+    per_key = batch.groupBy(*keys).agg(F.count("*").alias("n"))
+    found = per_key.agg(F.max("n").alias("most"),
+                        F.count(F.when(null_key, 1)).alias("null_keys")).first()
+    if found["null_keys"]:
         raise KeyCheckError(f"batch has a null key in {list(keys)}")
-    dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
+    if found["most"] is not None and found["most"] > 1:
         raise KeyCheckError(f"batch repeats a key in {list(keys)}")
 
 

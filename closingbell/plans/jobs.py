@@ -30,7 +30,9 @@ RUN_HISTORY = "pipeline_logs"
 
 # Tables laid out in month folders, with the date column the month comes from.
 MONTH_LAYOUT = {RAW_PRICES: "date", SERVING_PRICES: "date", PUBLISHED_CLOSES: "date",
-                PUBLISHED_PROFILES: "date"}
+                PUBLISHED_PROFILES: "date", "stock_price_versions": "date",
+                "stream_price_winners": "date", "stream_price_winners_versions": "date",
+                "live_prices_in_currencies": "date"}
 
 # Raw-to-serving copies: source, target, keys and cursor column.
 REPLICATIONS = (

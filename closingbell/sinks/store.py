@@ -115,9 +115,12 @@ class TableStore:
         staged = f"{self.root}/_staging/{token}/{name}"
         writer_df = df
         if name in self.month_layout:
-            writer_df = self._with_month(name, df)
-            # Cluster each month's rows into its own files without a global sort.
-            writer_df = writer_df.repartition(MONTH).sortWithinPartitions(MONTH)
+            date_col = self.month_layout[name]
+            # Range-partition on the date with a row hash as tie-breaker: each
+            # task writes one or two months, and a busy month or day is split
+            # over as many tasks as its size needs instead of landing in one.
+            writer_df = df.repartitionByRange(F.col(date_col), F.xxhash64(*df.columns))
+            writer_df = self._with_month(name, writer_df).sortWithinPartitions(MONTH)
             writer_df.write.mode("error").partitionBy(MONTH).parquet(staged)
         else:
             writer_df.write.mode("error").parquet(staged)

@@ -42,8 +42,13 @@ def merge_newer(store: TableStore, table: str, versions_table: str, winners: Dat
     keys, version_cols = list(keys), list(version_cols)
     cand = winners.select(*keys, *version_cols, *value_cols)
     if store.exists(versions_table):
-        stored = store.read(versions_table).select(
-            *keys, F.struct(*version_cols).alias("stored_version"))
+        stored = store.read(versions_table, with_month=versions_table in store.month_layout)
+        if versions_table in store.month_layout:
+            # Only the months this micro-batch touches are read.
+            col = store.month_layout[versions_table]
+            months = [r[0] for r in cand.select(F.date_format(col, "yyyy-MM")).distinct().collect()]
+            stored = stored.where(F.col("month").isin(months)).drop("month")
+        stored = stored.select(*keys, F.struct(*version_cols).alias("stored_version"))
         cand = cand.join(stored, keys, "left").where(
             F.col("stored_version").isNull() | (F.struct(*version_cols) > F.col("stored_version"))) \
             .drop("stored_version")
