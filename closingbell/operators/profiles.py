@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closingbell.functions.money import mean_to_cents
 from closingbell.functions.values import nan_to_null, usable_close
 from closingbell.operators.joins import bounded_broadcast
-from closingbell.operators.pricing import CLOSE_COLUMNS, filter_positive_close
+from closingbell.operators.pricing import filter_positive_close
 from closingbell.schemas import CURRENCIES, STOCK_PROFILES
 
 
@@ -102,5 +102,5 @@ def symbol_coverage(prices: DataFrame) -> DataFrame:
 
 __all__ = [
     "symbol_avg_close", "stock_profiles", "distinct_days", "approx_distinct_days",
-    "approx_median_close", "daily_market_summary", "symbol_coverage", "CLOSE_COLUMNS",
+    "approx_median_close", "daily_market_summary", "symbol_coverage",
 ]

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closingbell.operators import merge, pricing, profiles, rates, runs
 from closingbell.sources import extract, feeds

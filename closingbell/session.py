@@ -8,7 +8,6 @@ laptop) does `work_dir` create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,12 +53,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work folder for one run."""
     root = work_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local folders can be listed by Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
