@@ -115,12 +115,11 @@ class TableStore:
         staged = f"{self.root}/_staging/{token}/{name}"
         writer_df = df
         if name in self.month_layout:
-            date_col = self.month_layout[name]
-            # Range-partition on the date with a row hash as tie-breaker: each
-            # task writes one or two months, and a busy month or day is split
-            # over as many tasks as its size needs instead of landing in one.
-            writer_df = df.repartitionByRange(F.col(date_col), F.xxhash64(*df.columns))
-            writer_df = self._with_month(name, writer_df).sortWithinPartitions(MONTH)
+            # REBALANCE groups rows by month, and adaptive execution splits a
+            # month larger than the advisory partition size over several tasks
+            # (and merges small ones), so no month funnels into one task and
+            # each task writes few files.
+            writer_df = self._with_month(name, df).hint("rebalance", MONTH).sortWithinPartitions(MONTH)
             writer_df.write.mode("error").partitionBy(MONTH).parquet(staged)
         else:
             writer_df.write.mode("error").parquet(staged)
