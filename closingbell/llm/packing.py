@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+@cache
+def load(path: str) -> Encoder:
+    """The encoder of a file, read once by each Python worker."""
+    return Encoder(path)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_length: int = MAX_LENGTH) -> DataFrame:
     """Sequences of token ids from `docs` (doc_id, text), a row for each.
 
@@ -90,7 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_length: in
     path = tokenizer or default_tokenizer()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encoder = load(path)
         for batch, texts in slices(batches):
             ids, starts, lengths, totals, pieces = [], [], [], [], []
             owners = []
