@@ -69,8 +69,7 @@ def ambiguous_digests(docs: DataFrame, seed: int) -> DataFrame:
                 [pa.array(chunks.values(), pa.binary()), pa.array(chunks, pa.binary())], names=["digest", "chunk"])
 
     chunks = docs.select("text").mapInArrow(read, "digest binary, chunk binary")
-    return (chunks.groupBy("digest").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-            .where("first != last").select("digest"))
+    return chunks.distinct().groupBy("digest").count().where("count > 1").select("digest")
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
