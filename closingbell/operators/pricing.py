@@ -43,15 +43,15 @@ def join_prices_rates(prices: DataFrame, rates: DataFrame) -> DataFrame:
     return joined.select(*[c.name for c in STOCK_PRICE.fields], *RATE_COLUMNS)
 
 
-def _fail_on_bad_rate(joined: DataFrame) -> DataFrame:
+def _fail_on_bad_rate(joined: DataFrame, check_base: bool = True) -> DataFrame:
     """Stop the job when a matched rate row would give a wrong conversion.
 
     The check is evaluated inside the scan, so it costs no extra pass. It
     refers to a price column as well as rate columns so that the optimizer
     keeps it above the join: only rate rows that a price uses are checked.
     """
-    bad = ((F.col("base") != F.lit(BASE_CURRENCY)) | (F.col("rate_usd") == 0)) \
-        & F.col("close").isNotNull()
+    wrong_base = (F.col("base") != F.lit(BASE_CURRENCY)) & F.lit(check_base)
+    bad = (wrong_base | (F.col("rate_usd") == 0)) & F.col("close").isNotNull()
     message = F.concat(
         F.lit("rate row for "), F.col("date").cast("string"),
         F.lit(" has base "), F.coalesce(F.col("base"), F.lit("null")),
@@ -76,7 +76,7 @@ def convert_cross_rate(prices: DataFrame, rates: DataFrame) -> DataFrame:
     A zero USD rate on a used row fails the job; a null rate nulls only the
     currencies that use it.
     """
-    joined = _fail_on_bad_rate(join_prices_rates(filter_positive_close(prices), rates))
+    joined = _fail_on_bad_rate(join_prices_rates(filter_positive_close(prices), rates), check_base=False)
     return cross_rate_values(joined).select("date", "symbol", *CLOSE_COLUMNS)
 
 

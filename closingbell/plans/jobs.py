@@ -148,7 +148,8 @@ def upsert_price_batches(store: TableStore, records: DataFrame) -> DataFrame:
 
 def insert_new_prices(store: TableStore, records: DataFrame) -> DataFrame:
     """Append the winning records whose key the raw table lacks."""
-    winners = merge.batch_winners(records)
+    winners = merge.batch_winners(records).checkpoint()
+    merge.fail_on_conflicts(winners)
     batch = merge.as_stock_price(winners)
     if store.exists(RAW_PRICES):
         batch = batch.join(store.read(RAW_PRICES).select(*STOCK_PRICE_KEYS), list(STOCK_PRICE_KEYS), "left_anti")
@@ -156,36 +157,36 @@ def insert_new_prices(store: TableStore, records: DataFrame) -> DataFrame:
     return store.read(RAW_PRICES)
 
 
-PROGRESS = "price_ingest_progress"
+PROGRESS = "price_batches_applied"
 
 
 def resume_price_ingest(store: TableStore, records: DataFrame, stop_after: int | None = None) -> DataFrame:
     """Restartable merge of landed batches, committed one fetch month at a time.
 
-    After each month's batches are swapped in, a progress row records it. A
-    restart skips committed months and re-applies the rest in order; a month
-    stopped before its progress row is applied again, which gives the same
-    rows because the newest batch still wins. `stop_after` ends the run after
-    that many commits, as an interrupted job would.
+    Each applied batch is recorded with its number of records. A later run
+    takes the batches that are not recorded or have more records by now,
+    whenever they were fetched. The version of each stored price is kept too,
+    so an old batch that lands late never replaces a newer one. A run stopped
+    between two writes applies its batches again, with the same result.
+    `stop_after` ends the run after that many commits, as an interrupted job
+    would.
     """
-    spark = store.spark
-    fetch_month = F.date_format("fetched_at", "yyyy-MM")
-    done = set()
+    batches = records.groupBy("batch_id", "fetched_at").agg(F.count("*").alias("n"))
     if store.exists(PROGRESS):
-        done = {r[0] for r in store.read(PROGRESS).select("chunk").collect()}
+        applied = store.read(PROGRESS).groupBy("batch_id", "fetched_at").agg(F.max("n").alias("applied"))
+        batches = batches.join(applied, ["batch_id", "fetched_at"], "left").where("applied IS NULL OR applied < n")
+    batches = batches.select("batch_id", "fetched_at", "n", F.date_format("fetched_at", "yyyy-MM").alias("fetch_month"))
+    batches = batches.checkpoint()
     # One value per calendar month of fetches: a set bounded by the calendar.
-    chunks = sorted(r[0] for r in records.select(fetch_month).distinct().collect())
-    commits = 0
-    for chunk in chunks:
-        if chunk in done:
-            continue
-        upsert_price_batches(store, records.where(fetch_month == F.lit(chunk)))
-        progress = spark.createDataFrame([(chunk,)], "chunk string") \
-            .withColumn("committed_at", F.current_timestamp())
-        store.append(PROGRESS, progress)
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
-            break
+    months = sorted(r[0] for r in batches.select("fetch_month").distinct().collect())
+    for month in months[:stop_after]:
+        own = batches.where(F.col("fetch_month") == month)
+        landed = records.join(own.select("batch_id", "fetched_at"), ["batch_id", "fetched_at"], "left_semi")
+        winners = merge.batch_winners(landed).checkpoint()
+        merge.fail_on_conflicts(winners)
+        load.merge_newer(store, RAW_PRICES, f"{RAW_PRICES}_versions", winners, STOCK_PRICE_KEYS,
+                         ["fetched_at", "batch_id"], ["open", "high", "low", "close", "volume", "exchange"])
+        store.append(PROGRESS, own.select("batch_id", "fetched_at", "n"))
     return store.read(RAW_PRICES)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closingbell.functions.dates import month_of
-from closingbell.operators.merge import KeyCheckError, check_batch_keys, key_changes, upsert_rows
+from closingbell.operators.merge import (
+    KeyCheckError, KeyConflictError, check_batch_keys, key_changes, upsert_rows,
+)
 from closingbell.sinks.store import MONTH, TableStore
 
 LOAD_METHODS = ("insert", "upsert", "overwrite")
@@ -79,6 +81,36 @@ def upsert(store: TableStore, name: str, batch: DataFrame, keys, count_changes:
     return merge_rows(store, name, batch, keys, count_changes=count_changes)
 
 
+def merge_newer(store: TableStore, table: str, versions_table: str, winners: DataFrame,
+                keys, version_cols, value_cols) -> None:
+    """Upsert the winners whose version is newer than the one stored for their
+    key in `versions_table`, so that late versions never replace newer ones.
+
+    A winner of the stored version that holds other values than the table is
+    an error: one batch, landed in parts, reports its key two ways. The table
+    is written before the versions; a run stopped in between is made good by
+    running it again.
+    """
+    keys, version_cols = list(keys), list(version_cols)
+    cand = winners.select(*keys, *version_cols, *value_cols)
+    if store.exists(versions_table):
+        months = _touched_months(store, versions_table, cand) if versions_table in store.month_layout else None
+        stored = _scope(store, versions_table, months).select(*keys, F.struct(*version_cols).alias("stored_version"))
+        cand = cand.join(stored, keys, "left").checkpoint()
+        values = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in value_cols])
+        again = cand.where(F.struct(*version_cols) == F.col("stored_version")).select(*keys, values.alias("new"))
+        old = _scope(store, table, months).select(*keys, values.alias("old"))
+        clash = again.join(old, keys).where("new != old").select(*keys).limit(5).collect()
+        if clash:
+            raise KeyConflictError(f"a batch holds different records for the same key: {[tuple(r) for r in clash]}")
+        cand = cand.where(F.col("stored_version").isNull() | (F.struct(*version_cols) > F.col("stored_version"))) \
+            .drop("stored_version")
+    newer = cand.checkpoint()
+    if newer.limit(1).count():
+        upsert(store, table, newer.select(*keys, *value_cols), keys)
+        upsert(store, versions_table, newer.select(*keys, *version_cols), keys)
+
+
 def insert(store: TableStore, name: str, batch: DataFrame, keys) -> None:
     """Append a batch of new keys; any null, repeated or existing key rejects
     the whole batch before anything is written."""

@@ -18,6 +18,9 @@ from closingbell.schemas import (
     QUOTED_CURRENCIES, rate_column,
 )
 
+# "NaN" and "Infinity" in quotes are text, not numbers.
+STRICT = {"allowNonNumericNumbers": "false"}
+
 # --------------------------------------------------------------------------
 # Rate feed
 
@@ -25,7 +28,7 @@ from closingbell.schemas import (
 def parse_fx_responses(responses: DataFrame) -> DataFrame:
     """Typed fields of every rate response whose body is one complete JSON
     object, whatever its status. Other bodies give no row."""
-    body = F.from_json("body", FX_BODY_JSON)
+    body = F.from_json("body", FX_BODY_JSON, STRICT)
     parsed = responses.where(is_json_object(F.col("body"))).select(
         "response_id", "fetched_at", "http_status", body.alias("b"))
     return parsed.select(
@@ -44,7 +47,7 @@ def _fx_checked(responses: DataFrame) -> DataFrame:
     """Every response with its parsed body and the first reason it fails,
     null when it is accepted."""
     ok_json = is_json_object(F.col("body"))
-    b = F.from_json("body", FX_BODY_JSON)
+    b = F.from_json("body", FX_BODY_JSON, STRICT)
     df = responses.select("response_id", "fetched_at", "http_status", ok_json.alias("is_object"),
                           b.alias("b"))
     usd = F.col("b.rates.USD")
@@ -71,7 +74,7 @@ def normalize_fx_rates(responses: DataFrame) -> DataFrame:
     """Successful rate responses reduced to rate-table rows, one per response,
     with response_id and fetched_at kept to order versions. The date comes
     from the body's date, never from its epoch timestamp."""
-    b = F.from_json("body", FX_BODY_JSON)
+    b = F.from_json("body", FX_BODY_JSON, STRICT)
     df = responses.where((F.col("http_status") == 200) & is_json_object(F.col("body"))) \
         .select("response_id", "fetched_at", b.alias("b")) \
         .where(F.coalesce(F.col("b.success"), F.lit(False)))
@@ -98,7 +101,7 @@ def accepted_fx_rates(responses: DataFrame) -> DataFrame:
 def latest_rate_date(responses: DataFrame) -> DataFrame:
     """One row: the newest real body date among successful 200 responses,
     null when there is none. The clock and the request play no part."""
-    b = F.from_json("body", FX_BODY_JSON)
+    b = F.from_json("body", FX_BODY_JSON, STRICT)
     ok = (F.col("http_status") == 200) & is_json_object(F.col("body"))
     rows = responses.where(ok).select(b.alias("b")) \
         .where(F.coalesce(F.col("b.success"), F.lit(False)))
@@ -125,7 +128,7 @@ def parse_eod_responses(responses: DataFrame) -> DataFrame:
     """Every price response classified: parsed, error code, number of records
     and paging total (nulls when absent or unparsed)."""
     ok = is_json_object(F.col("body"))
-    b = F.from_json("body", EOD_ENVELOPE_JSON)
+    b = F.from_json("body", EOD_ENVELOPE_JSON, STRICT)
     df = responses.select("response_id", "fetched_at", "http_status", ok.alias("parsed"), b.alias("b"))
     return df.select(
         "response_id", "fetched_at", "http_status", "parsed",
@@ -140,7 +143,7 @@ def quarantine_eod_responses(responses: DataFrame) -> DataFrame:
     """Price responses that yield no records, with the first failed check:
     http_status, unparseable, no_data."""
     ok = is_json_object(F.col("body"))
-    data = F.from_json("body", EOD_ENVELOPE_JSON).getField("data")
+    data = F.from_json("body", EOD_ENVELOPE_JSON, STRICT).getField("data")
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
                .when(~ok, F.lit("unparseable"))
                .when(data.isNull() | (F.size(data) == 0), F.lit("no_data")))
@@ -154,7 +157,7 @@ def explode_records(responses: DataFrame) -> DataFrame:
     0-based position. Values are as sent; non-numbers read as null."""
     ok = (F.col("http_status") == 200) & is_json_object(F.col("body"))
     env = responses.where(ok).select(
-        "response_id", "fetched_at", F.from_json("body", EOD_ENVELOPE_JSON).getField("data").alias("data"))
+        "response_id", "fetched_at", F.from_json("body", EOD_ENVELOPE_JSON, STRICT).getField("data").alias("data"))
     rows = env.select("response_id", "fetched_at", F.posexplode("data").alias("position", "r"))
     return rows.select("response_id", "fetched_at", F.col("position").cast("int"),
                        *[F.col(f"r.{f}").alias(f) for f in _RECORD_FIELDS])

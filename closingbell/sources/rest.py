@@ -48,7 +48,8 @@ def fetch_requests(requests: DataFrame, base_url: str, access_key: str | None =
     """Fetch every request (columns `request_id`, `request`) against
     `base_url` and return landed rows. Statuses in RETRY_STATUSES and network
     errors are retried up to `attempts` times with growing pauses."""
-    if not base_url.startswith("https://") and not base_url.startswith("http://localhost"):
+    parts = urllib.parse.urlsplit(base_url)
+    if parts.scheme != "https" and (parts.scheme, parts.hostname) != ("http", "localhost"):
         raise ValueError("feeds must be fetched over https")
 
     def fetch(batches):
@@ -72,8 +73,8 @@ def fetch_requests(requests: DataFrame, base_url: str, access_key: str | None =
                                              "body", "error"])
 
     reqs = requests.select(F.col("request_id").cast("long"), "request")
-    if partitions:
-        reqs = reqs.repartition(partitions)
+    # A small request table is one partition; its calls shall not wait for each other.
+    reqs = reqs.repartition(partitions or reqs.sparkSession.sparkContext.defaultParallelism)
     return reqs.mapInPandas(fetch, LANDED_SCHEMA)
 
 

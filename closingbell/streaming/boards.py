@@ -2,8 +2,8 @@
 
 Each function copies the tables it maintains into a new store, runs its
 stream over everything landed so far (available-now trigger), and returns the
-maintained table. Run again with the same checkpoint, a stream resumes where
-it stopped.
+maintained table. `ingest.start` with a lasting store and checkpoint resumes a
+stream where it stopped.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ def _run(query) -> None:
 def stream_ingest_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     store = clone_store(spark, folder, [jobs.RAW_RATES])
     stream = ingest.stream_table(spark, folder, "fx_responses")
-    _run(ingest.start(stream, lambda df: ingest.fx_rate_batch(store, df), fresh_dir(spark, "stream-fx")))
+    _run(ingest.start(stream, lambda df, name: ingest.fx_rate_batch(store, df, name), fresh_dir(spark, "stream-fx")))
     return store.read(jobs.RAW_RATES)
 
 
 def stream_ingest_eod_prices(spark: SparkSession, folder: str) -> DataFrame:
     store = clone_store(spark, folder, [jobs.RAW_PRICES])
     stream = ingest.stream_table(spark, folder, "eod_records")
-    _run(ingest.start(stream, lambda df: ingest.price_record_batch(store, df), fresh_dir(spark, "stream-eod")))
+    _run(ingest.start(stream, lambda df, name: ingest.price_record_batch(store, df, name), fresh_dir(spark, "stream-eod")))
     return store.read(jobs.RAW_PRICES)
 
 
@@ -41,7 +41,7 @@ def stream_prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
     store = clone_store(spark, folder)
     rates = read_table(spark, folder, "currency_exchange_rate")
     stream = ingest.stream_table(spark, folder, "eod_records")
-    _run(ingest.start(stream, lambda df: ingest.converted_batch(store, df, rates),
+    _run(ingest.start(stream, lambda df, name: ingest.converted_batch(store, df, name, rates),
                       fresh_dir(spark, "stream-live")))
     if not store.exists("live_prices_in_currencies"):
         from closingbell.operators.pricing import prices_in_currencies
@@ -52,6 +52,6 @@ def stream_prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:
     store = clone_store(spark, folder)
     stream = ingest.run_status_aggregate(ingest.stream_table(spark, folder, "pipeline_logs"))
-    _run(ingest.start(stream, lambda df: ingest.run_status_batch(store, df),
+    _run(ingest.start(stream, lambda df, name: ingest.run_status_batch(store, df, name),
                       fresh_dir(spark, "stream-runs"), output_mode="update"))
     return store.read("run_status_board")

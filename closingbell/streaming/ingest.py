@@ -9,7 +9,7 @@ lives in the query's checkpoint folder.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,76 +24,60 @@ from closingbell.sources import feeds
 from closingbell.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet` as a file stream, one file per trigger."""
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read `<folder>/<name>.parquet`, a file or a folder, as a file stream.
+    A micro-batch takes all files that have landed, or so many at most."""
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        parent, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(parent)
     return reader.parquet(path)
 
 
-def merge_newer(store: TableStore, table: str, versions_table: str, winners: DataFrame,
-                keys, version_cols, value_cols) -> DataFrame:
-    """Upsert the winners whose version is newer than the stored one; return
-    the rows that were applied."""
-    keys, version_cols = list(keys), list(version_cols)
-    cand = winners.select(*keys, *version_cols, *value_cols)
-    if store.exists(versions_table):
-        stored = store.read(versions_table, with_month=versions_table in store.month_layout)
-        if versions_table in store.month_layout:
-            # Only the months this micro-batch touches are read.
-            col = store.month_layout[versions_table]
-            months = [r[0] for r in cand.select(F.date_format(col, "yyyy-MM")).distinct().collect()]
-            stored = stored.where(F.col("month").isin(months)).drop("month")
-        stored = stored.select(*keys, F.struct(*version_cols).alias("stored_version"))
-        cand = cand.join(stored, keys, "left").where(
-            F.col("stored_version").isNull() | (F.struct(*version_cols) > F.col("stored_version"))) \
-            .drop("stored_version")
-    newer = cand.checkpoint()
-    if newer.limit(1).count() == 0:
-        return newer
-    load.upsert(store, table, newer.select(*keys, *value_cols), keys)
-    load.upsert(store, versions_table, newer.select(*keys, *version_cols), keys)
-    return newer
-
-
-def _quarantine_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("row_key", F.xxhash64(*df.columns))
-
-
-def fx_rate_batch(store: TableStore, batch: DataFrame) -> None:
+def quarantine(store: TableStore, table: str, rows: DataFrame, batch: str) -> None:
+    """Append rejected rows of a micro-batch. One that is replayed after a
+    restart finds its rows there and adds nothing."""
+    known = store.exists(table) and store.read(table).where(F.col("micro_batch") == batch).limit(1).count()
+    if not known and rows.limit(1).count():
+        store.append(table, rows.withColumn("micro_batch", F.lit(batch)))
+
+
+def fx_rate_batch(store: TableStore, batch: DataFrame, name: str) -> None:
     """Merge one micro-batch of landed rate responses."""
-    q = feeds.quarantine_fx_responses(batch)
-    if q.limit(1).count():
-        load.upsert(store, "fx_response_quarantine", q, ["response_id"])
+    quarantine(store, "fx_response_rejects", feeds.quarantine_fx_responses(batch), name)
     winners = merge.rate_winners(feeds.accepted_fx_rates(batch))
-    merge_newer(store, "currency_exchange_rate", "currency_exchange_rate_versions", winners,
+    load.merge_newer(store, "currency_exchange_rate", "currency_exchange_rate_versions", winners,
                 RATE_KEYS, ["fetched_at", "response_id"], [f.name for f in RATE.fields if f.name != "date"])
 
 
-def price_record_batch(store: TableStore, batch: DataFrame, table: str = "stock_price") -> DataFrame:
-    """Merge one micro-batch of landed price records; returns applied winners."""
-    q = merge.quarantine_price_records(batch)
-    if q.limit(1).count():
-        load.upsert(store, "price_record_quarantine", _quarantine_key(q), ["row_key"])
+def price_record_batch(store: TableStore, batch: DataFrame, name: str, table: str = "stock_price") -> DataFrame:
+    """Merge one micro-batch of landed price records; returns the keys in it."""
+    quarantine(store, "price_record_rejects", merge.quarantine_price_records(batch), name)
     winners = merge.batch_winners(batch).checkpoint()
     merge.fail_on_conflicts(winners)
     values = ["open", "high", "low", "close", "volume", "exchange"]
-    return merge_newer(store, table, f"{table}_versions", winners, STOCK_PRICE_KEYS,
-                       ["fetched_at", "batch_id"], values)
+    load.merge_newer(store, table, f"{table}_versions", winners, STOCK_PRICE_KEYS,
+                     ["fetched_at", "batch_id"], values)
+    return winners.select(*STOCK_PRICE_KEYS)
 
 
-def converted_batch(store: TableStore, batch: DataFrame, rates: DataFrame,
+def converted_batch(store: TableStore, batch: DataFrame, name: str, rates: DataFrame,
                     live: str = "live_prices_in_currencies") -> None:
     """Merge a micro-batch of price records and update or retract the
-    converted closes of every key whose newest record changed."""
-    applied = price_record_batch(store, batch, table="stream_price_winners")
-    if applied.limit(1).count() == 0:
+    converted closes of every key in it.
+
+    They are derived from the stored winners, whether or not this run changed
+    them, so a run stopped between the two tables is made good by its replay.
+    """
+    keys = price_record_batch(store, batch, name, table="stream_price_winners")
+    if keys.limit(1).count() == 0:
         return
-    changed = merge.as_stock_price(applied)
+    winners = store.read("stream_price_winners").join(keys, list(STOCK_PRICE_KEYS), "left_semi")
+    changed = merge.as_stock_price(winners).checkpoint()
     converted = pricing.prices_in_currencies(changed, rates).checkpoint()
     retracted = changed.select(*STOCK_PRICE_KEYS).join(
         converted.select(*STOCK_PRICE_KEYS), list(STOCK_PRICE_KEYS), "left_anti")
@@ -103,7 +87,7 @@ def converted_batch(store: TableStore, batch: DataFrame, rates: DataFrame,
     load.merge_rows(store, live, converted, STOCK_PRICE_KEYS, deletes=retracted)
 
 
-def run_status_batch(store: TableStore, batch: DataFrame, board: str = "run_status_board") -> None:
+def run_status_batch(store: TableStore, batch: DataFrame, name: str, board: str = "run_status_board") -> None:
     """Upsert the runs whose aggregate changed in this micro-batch."""
     status = F.when(F.col("has_fail") == 1, F.lit(FAIL)) \
         .when(F.col("has_success") == 1, F.lit(SUCCESS)).otherwise(F.lit("running"))
@@ -120,11 +104,12 @@ def run_status_aggregate(events: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_event_at"))
 
 
-def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
+def start(stream: DataFrame, handler: Callable[[DataFrame, str], object], checkpoint: str, available_now: bool = True,
           output_mode: str = "append") -> StreamingQuery:
     """Start a foreachBatch query; `available_now` processes what has landed
-    and stops, otherwise it keeps running."""
+    and stops, otherwise it keeps running. `handler` gets each micro-batch and
+    a name for it, which is the same when it is replayed."""
     writer = stream.writeStream.outputMode(output_mode) \
-        .option("checkpointLocation", checkpoint).foreachBatch(lambda df, _epoch: handler(df))
+        .option("checkpointLocation", checkpoint).foreachBatch(lambda df, epoch: handler(df, f"{checkpoint}/{epoch}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -23,6 +23,16 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, sf0001):
     assert expected == table_rows(jobs.upsert_price_batches(tasks.clone_store(spark, sf0001, ["stock_price"]), records))
 
 
+def test_late_polls_are_merged_and_never_win_over_newer_ones(spark, sf0001):
+    records = read_table(spark, sf0001, "eod_records")
+    late = F.dayofmonth("fetched_at") % 3 == 0
+    store = tasks.clone_store(spark, sf0001, ["stock_price"])
+    jobs.resume_price_ingest(store, records.where(~late))
+    jobs.resume_price_ingest(store, records)
+    expected = jobs.upsert_price_batches(tasks.clone_store(spark, sf0001, ["stock_price"]), records)
+    assert table_rows(store.read("stock_price")) == table_rows(expected)
+
+
 def test_replay_matches_day_by_day_loop(spark, sf0001):
     records = merge.valid_price_records(read_table(spark, sf0001, "eod_records")).drop("trade_date")
     declarative = tasks.clone_store(spark, sf0001, ["stock_price", "serving_stock_price"])
