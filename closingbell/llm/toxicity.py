@@ -149,12 +149,12 @@ def toxicity_scores(docs: DataFrame, model: bytes | None) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = json.loads(model) if model else {"terms": {}, "curve": [-math.inf, 0.0, 0.0]}
+        known = json.loads(model) if model else {"terms": {}, "curve": [0.0, 0.0, 0.0]}
         find, curve = automaton(known["terms"]), known["curve"]
         for batch, texts in slices(batches):
             rows = [features(fold(text), find) for text in texts.to_pylist()]
             sums = [sum(a * b for a, b in zip(row, curve, strict=True)) for row in rows]
-            scores = [1 / (1 + math.exp(-max(-500.0, s))) for s in sums]
+            scores = [1 / (1 + math.exp(-max(-500.0, s))) if model else 0.0 for s in sums]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
                                              names=["doc_id", "score"])
 
