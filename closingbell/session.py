@@ -43,6 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="closingbell-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
