@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import month_of, trade_day
+from closingbell.functions.dates import trade_day
 from closingbell.functions.values import nan_to_null
 from closingbell.operators import merge, pricing, profiles
 from closingbell.schemas import RATE, RATE_KEYS, STOCK_PRICE_KEYS
@@ -42,7 +42,7 @@ REPLICATIONS = (
 
 
 def open_store(spark, root: str) -> TableStore:
-    """Open (and recover) the market tables stored under `root`."""
+    """The market tables stored under `root`."""
     return TableStore(spark, root, MONTH_LAYOUT)
 
 
@@ -68,12 +68,29 @@ def publish_stock_profiles(store: TableStore) -> DataFrame:
 
 # -- feed ingests -------------------------------------------------------------------------
 
+def quarantine_fx_responses(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Keep rate responses that cannot become a rate row, with the reason."""
+    return load.keep_rejects(store, "fx_response_quarantine", feeds.quarantine_fx_responses(responses), ["response_id"])
+
+
+def quarantine_eod_responses(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Keep price responses that yield no records, with the reason."""
+    return load.keep_rejects(store, "eod_response_quarantine", feeds.quarantine_eod_responses(responses),
+                             ["response_id"])
+
+
+def quarantine_price_records(store: TableStore, records: DataFrame) -> DataFrame:
+    """Keep landed price records that cannot be keyed, with the reason."""
+    return load.keep_rejects(store, "price_record_quarantine", merge.quarantine_price_records(records),
+                             ["batch_id", "fetched_at", "date", "symbol", "reason", "copies"])
+
+
 def ingest_fx_rates(store: TableStore, responses: DataFrame) -> dict:
     """Quarantine rejected rate responses and upsert the newest accepted rate
     per day into the raw rate table."""
     log.info("ingesting rate responses")
-    load.overwrite(store, "fx_response_quarantine", feeds.quarantine_fx_responses(responses))
-    winners = merge.rate_winners(feeds.accepted_fx_rates(responses))
+    quarantine_fx_responses(store, responses)
+    winners = merge.rate_winners(feeds.accepted_fx_rates(responses)).checkpoint()
     return load.upsert(store, RAW_RATES, _rate_rows(winners), RATE_KEYS, count_changes=True)
 
 
@@ -98,13 +115,13 @@ def ingest_eod_prices(store: TableStore, responses: DataFrame) -> dict:
     reports one key two ways, and upsert the newest record per day and
     symbol into the raw price table."""
     log.info("ingesting price responses")
-    load.overwrite(store, "eod_response_quarantine", feeds.quarantine_eod_responses(responses))
+    quarantine_eod_responses(store, responses)
     rec = feeds.explode_records(responses)
     bad = rec.select("response_id", "position", "date", "symbol",
                      F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
                      .when(trade_day(F.col("date")).isNull(), F.lit("bad_date")).alias("reason")) \
         .where(F.col("reason").isNotNull())
-    load.overwrite(store, "eod_record_quarantine", bad)
+    load.keep_rejects(store, "eod_record_quarantine", bad, ["response_id", "position"])
     versions = eod_record_versions(responses)
     won = versions.groupBy("trade_date", "symbol").agg(
         F.max(F.struct("fetched_at", "response_id", "record")).alias("w"),
@@ -139,7 +156,7 @@ def upsert_price_batches(store: TableStore, records: DataFrame) -> DataFrame:
     """Merge landed price batches into the raw price table, the newest batch
     winning per day and symbol; rewrites only the months that receive records."""
     log.info("merging landed price batches")
-    load.overwrite(store, "price_record_quarantine", merge.quarantine_price_records(records))
+    quarantine_price_records(store, records)
     winners = merge.batch_winners(records).checkpoint()
     merge.fail_on_conflicts(winners)
     load.upsert(store, RAW_PRICES, merge.as_stock_price(winners), STOCK_PRICE_KEYS)
@@ -166,8 +183,8 @@ def resume_price_ingest(store: TableStore, records: DataFrame, stop_after: int |
     Each applied batch is recorded with its number of records. A later run
     takes the batches that are not recorded or have more records by now,
     whenever they were fetched. The version of each stored price is kept too,
-    so an old batch that lands late never replaces a newer one. A run stopped
-    between two writes applies its batches again, with the same result.
+    so an old batch that lands late never replaces a newer one. Prices,
+    versions and progress change together, so a stopped run can be run again.
     `stop_after` ends the run after that many commits, as an interrupted job
     would.
     """
@@ -184,9 +201,10 @@ def resume_price_ingest(store: TableStore, records: DataFrame, stop_after: int |
         landed = records.join(own.select("batch_id", "fetched_at"), ["batch_id", "fetched_at"], "left_semi")
         winners = merge.batch_winners(landed).checkpoint()
         merge.fail_on_conflicts(winners)
-        load.merge_newer(store, RAW_PRICES, f"{RAW_PRICES}_versions", winners, STOCK_PRICE_KEYS,
-                         ["fetched_at", "batch_id"], ["open", "high", "low", "close", "volume", "exchange"])
-        store.append(PROGRESS, own.select("batch_id", "fetched_at", "n"))
+        with store.together():
+            load.merge_newer(store, RAW_PRICES, f"{RAW_PRICES}_versions", winners, STOCK_PRICE_KEYS,
+                             ["fetched_at", "batch_id"], ["open", "high", "low", "close", "volume", "exchange"])
+            store.append(PROGRESS, own.select("batch_id", "fetched_at", "n"))
     return store.read(RAW_PRICES)
 
 
@@ -202,8 +220,7 @@ def replicate(store: TableStore, source: str, target: str, keys, cursor: str = "
     mark = extract.high_water_mark(store.read(target), cursor)
     bound = extract.incremental_bound(mark, lookback_days)
     if bound is not None and source in store.month_layout:
-        rows = store.read(source, with_month=True) \
-            .where(F.col("month") >= month_of(F.lit(bound))).drop("month")
+        rows = store.read(source, from_month=f"{bound:%Y-%m}")
     else:
         rows = store.read(source)
     rows = extract.extract_incremental(rows, cursor, mark, lookback_days)

@@ -120,10 +120,6 @@ def parse_fx_responses(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_fx_responses(read_table(spark, folder, "fx_responses"))
 
 
-def quarantine_fx_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.quarantine_fx_responses(read_table(spark, folder, "fx_responses"))
-
-
 def normalize_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.normalize_fx_rates(read_table(spark, folder, "fx_responses"))
 
@@ -140,10 +136,6 @@ def parse_eod_responses(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_eod_responses(read_table(spark, folder, "eod_responses"))
 
 
-def quarantine_eod_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.quarantine_eod_responses(read_table(spark, folder, "eod_responses"))
-
-
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.explode_records(read_table(spark, folder, "eod_responses"))
 
@@ -162,10 +154,6 @@ def _records(spark, folder):
     return read_table(spark, folder, "eod_records")
 
 
-def quarantine_price_records(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.quarantine_price_records(_records(spark, folder))
-
-
 def key_conflicts_in_batches(spark: SparkSession, folder: str) -> DataFrame:
     return merge.key_conflicts_in_batches(_records(spark, folder))
 

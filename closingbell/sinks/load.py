@@ -15,7 +15,7 @@ from closingbell.functions.dates import month_of
 from closingbell.operators.merge import (
     KeyCheckError, KeyConflictError, check_batch_keys, key_changes, upsert_rows,
 )
-from closingbell.sinks.store import MONTH, TableStore
+from closingbell.sinks.store import TableStore
 
 LOAD_METHODS = ("insert", "upsert", "overwrite")
 
@@ -24,19 +24,16 @@ class LoadError(ValueError):
     """A load was asked for an unknown method or a frame that does not fit."""
 
 
-def _touched_months(store: TableStore, name: str, batch: DataFrame) -> list[str]:
+def _touched_months(store: TableStore, name: str, batch: DataFrame) -> list[str] | None:
+    """Months of the batch's rows, or None for a table without month layout."""
+    if name not in store.month_layout:
+        return None
     # One value per calendar month: a set bounded by the calendar.
     col = store.month_layout[name]
     return sorted(r[0] for r in batch.select(month_of(F.col(col))).distinct().collect()
                   if r[0] is not None)
 
 
-def _scope(store: TableStore, name: str, months: list[str] | None) -> DataFrame:
-    if months is None:
-        return store.read(name)
-    return store.read(name, with_month=True).where(F.col(MONTH).isin(months)).drop(MONTH)
-
-
 def merge_rows(store: TableStore, name: str, batch: DataFrame, keys, deletes: DataFrame | None = None,
                count_changes: bool = False) -> dict:
     """Upsert `batch` into table `name` and drop the keys in `deletes`.
@@ -53,13 +50,11 @@ def merge_rows(store: TableStore, name: str, batch: DataFrame, keys, deletes: Da
         return {"keys_inserted": n, "keys_updated": 0 if count_changes else None}
     target_cols = store.schema(name).fieldNames()
     batch = batch.select(*target_cols)
-    months = None
-    if name in store.month_layout:
-        touched = batch if deletes is None else batch.select(*keys).unionByName(deletes.select(*keys))
-        months = _touched_months(store, name, touched)
-        if not months:
-            return {"keys_inserted": 0, "keys_updated": 0}
-    scope = _scope(store, name, months)
+    touched = batch if deletes is None else batch.select(*keys).unionByName(deletes.select(*keys))
+    months = _touched_months(store, name, touched)
+    if months == []:
+        return {"keys_inserted": 0, "keys_updated": 0}
+    scope = store.read(name, months)
     stats = {"keys_inserted": None, "keys_updated": None}
     if count_changes:
         flagged = key_changes(batch.select(*keys), scope, keys)
@@ -88,18 +83,19 @@ def merge_newer(store: TableStore, table: str, versions_table: str, winners: Dat
 
     A winner of the stored version that holds other values than the table is
     an error: one batch, landed in parts, reports its key two ways. The table
-    is written before the versions; a run stopped in between is made good by
-    running it again.
+    and its versions change together.
     """
     keys, version_cols = list(keys), list(version_cols)
     cand = winners.select(*keys, *version_cols, *value_cols)
     if store.exists(versions_table):
-        months = _touched_months(store, versions_table, cand) if versions_table in store.month_layout else None
-        stored = _scope(store, versions_table, months).select(*keys, F.struct(*version_cols).alias("stored_version"))
+        months = _touched_months(store, table, cand)
+        if months == []:
+            return
+        stored = store.read(versions_table, months if versions_table in store.month_layout else None).select(*keys, F.struct(*version_cols).alias("stored_version"))
         cand = cand.join(stored, keys, "left").checkpoint()
         values = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in value_cols])
         again = cand.where(F.struct(*version_cols) == F.col("stored_version")).select(*keys, values.alias("new"))
-        old = _scope(store, table, months).select(*keys, values.alias("old"))
+        old = store.read(table, months).select(*keys, values.alias("old"))
         clash = again.join(old, keys).where("new != old").select(*keys).limit(5).collect()
         if clash:
             raise KeyConflictError(f"a batch holds different records for the same key: {[tuple(r) for r in clash]}")
@@ -107,8 +103,24 @@ def merge_newer(store: TableStore, table: str, versions_table: str, winners: Dat
             .drop("stored_version")
     newer = cand.checkpoint()
     if newer.limit(1).count():
-        upsert(store, table, newer.select(*keys, *value_cols), keys)
-        upsert(store, versions_table, newer.select(*keys, *version_cols), keys)
+        with store.together():
+            upsert(store, table, newer.select(*keys, *value_cols), keys)
+            upsert(store, versions_table, newer.select(*keys, *version_cols), keys)
+
+
+def keep_rejects(store: TableStore, name: str, rejects: DataFrame, known_by) -> DataFrame:
+    """Add rejected rows to a quarantine table and return the table.
+
+    Rows whose `known_by` columns equal those of a row kept earlier are not
+    added again, so repeating a run changes nothing."""
+    if store.exists(name):
+        known = store.read(name).select(*[F.col(c).alias(f"known_{c}") for c in known_by]).distinct()
+        same = F.lit(True)
+        for c in known_by:
+            same &= F.col(c).eqNullSafe(F.col(f"known_{c}"))
+        rejects = rejects.join(known, same, "left_anti")
+    store.append(name, rejects)
+    return store.read(name)
 
 
 def insert(store: TableStore, name: str, batch: DataFrame, keys) -> None:
@@ -118,15 +130,18 @@ def insert(store: TableStore, name: str, batch: DataFrame, keys) -> None:
     check_batch_keys(batch, keys)
     if store.exists(name):
         batch = batch.select(*store.schema(name).fieldNames())
-        clash = batch.select(*keys).join(store.read(name).select(*keys), keys, "left_semi")
+        months = _touched_months(store, name, batch)
+        if months == []:
+            return
+        clash = batch.select(*keys).join(store.read(name, months).select(*keys), keys, "left_semi")
         if clash.limit(1).count():
             raise KeyCheckError(f"batch keys already present in {name}")
     store.append(name, batch)
 
 
 def overwrite(store: TableStore, name: str, df: DataFrame) -> None:
-    """Replace schema and rows. The frame is written to staging first, so a
-    failed computation or write leaves the former contents in place."""
+    """Replace schema and rows. A failed computation or write leaves the
+    former contents in place."""
     store.replace(name, df)
 
 
@@ -155,6 +170,7 @@ def load(store: TableStore, name: str, df: DataFrame, schema: T.StructType, keys
     elif method == "upsert":
         upsert(store, name, frame, keys)
     else:
+        check_batch_keys(frame, keys)
         overwrite(store, name, frame)
 
 

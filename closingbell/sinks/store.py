@@ -1,22 +1,22 @@
 """Keyed Parquet tables under one root folder, replaced only by complete writes.
 
-Each table is a folder `<root>/<name>`. Tables with a month layout are
-partitioned by a `month=YYYY-MM` folder derived from their date column, so an
-upsert rewrites only the months it touches and incremental reads prune months.
-
-Every write goes first to `<root>/_staging/<token>/<name>` through Spark's
-normal commit protocol. Only a finished write is swapped in, by renaming
-folders: the previous data moves to `<root>/_retired/<token>/<name>` and the
-staged data takes its place. A journal entry written before the swap lists
-what it will move, so a job stopped half-way through a swap is finished by
-`recover()` the next time the store is opened: a reader never sees a partly
-written month. A failed computation leaves the table as it was.
+Every write makes a new folder `<root>/<table>/<token>` and moves or changes
+no other. What a table consists of stands in the newest catalog file,
+`<root>/_catalog/<number>.json`: a write takes effect when the next catalog
+file appears, for all tables of a `together` block at once. So a reader sees
+the state before or after, and a job stopped half-way leaves the state before.
+
+Tables with a month layout are written in a folder for each month of their date
+column, and an upsert writes only the months it touches. A table may start from
+a Parquet folder outside the store, its base, which is read and never
+written; months written later take the place of the base's rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ from closingbell.functions.dates import month_of
 MONTH = "month"
 
 
+class CommitError(RuntimeError):
+    """Another job changed the store's tables during this one's write."""
+
+
 class TableStore:
     """A folder of keyed tables. `month_layout` maps a table name to the date
     column its month folders derive from."""
@@ -35,106 +39,132 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.month_layout = dict(month_layout or {})
-        self.recover()
+        self._open_block: dict | None = None
+        self._written: list[str] = []
 
     # -- file system helpers -------------------------------------------------
     def _path(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
     def _exists(self, path: str) -> bool:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
-    def _rename(self, src: str, dst: str) -> None:
-        fs, s = self._path(src)
-        _, d = self._path(dst)
-        fs.mkdirs(d.getParent())
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
-
     def _children(self, path: str) -> list[str]:
         fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+    # -- catalog -----------------------------------------------------------------
+    def _catalog(self) -> tuple[int, dict]:
+        """Number and tables of the newest catalog file."""
+        files = [c for c in self._children(f"{self.root}/_catalog") if c.endswith(".json")]
+        if not files:
+            return 0, {}
+        fs, p = self._path(f"{self.root}/_catalog/{files[-1]}")
+        stream = fs.open(p)
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(files[-1].removesuffix(".json")), json.loads(text)
 
-    def _write_text(self, path: str, text: str) -> None:
-        fs, p = self._path(path)
-        out = fs.create(p, True)
+    def _publish(self, number: int, tables: dict) -> None:
+        fs, final = self._path(f"{self.root}/_catalog/{number:010d}.json")
+        _, draft = self._path(f"{self.root}/_catalog/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(json.dumps(tables).encode("utf-8")))
         finally:
             out.close()
-
-    def _read_text(self, path: str) -> str:
-        fs, p = self._path(path)
-        stream = fs.open(p)
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise CommitError(f"the tables under {self.root} were changed by another job")
+
+    def _tables(self) -> dict:
+        return self._catalog()[1] if self._open_block is None else self._open_block
+
+    @contextmanager
+    def together(self):
+        """Publish all writes of the block at once, or none when it fails.
+        Reads inside the block see its writes."""
+        if self._open_block is not None:  # part of a larger block
+            yield
+            return
+        number, tables = self._catalog()
+        self._open_block = tables
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
+            yield
         finally:
-            stream.close()
-
-    # -- tables ----------------------------------------------------------------
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+            self._open_block = None
+        self._publish(number + 1, tables)
 
+    # -- reading -------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return self._exists(f"{self.path(name)}/_SUCCESS") or self._exists(f"{self.path(name)}/_schema.json")
+        return name in self._tables()
 
     def schema(self, name: str) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._read_text(f"{self.path(name)}/_schema.json")))
-
-    def read(self, name: str, with_month: bool = False) -> DataFrame:
-        """Current rows of a table, with the month column when asked for it."""
-        schema = self.schema(name)
-        path = self.path(name)
-        if name in self.month_layout:
-            full = T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
-            df = self.spark.read.schema(full).option("basePath", path).parquet(path)
-            return df if with_month else df.drop(MONTH)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def months(self, name: str) -> list[str]:
-        """Month folders a month-laid-out table currently holds."""
+        return T.StructType.fromJson(self._tables()[name]["schema"])
+
+    def read(self, name: str, months: list[str] | None = None, from_month: str | None = None) -> DataFrame:
+        """Current rows of a table, or only those of the given months.
+
+        `from_month` leaves out folders of earlier months; the base may still
+        give earlier rows, which the caller's own filter on the date removes.
+        """
+        table, schema = self._tables()[name], self.schema(name)
+        reader = self.spark.read.schema(schema)
+        folders = [path for month, path in table["parts"]
+                   if (months is None or month in months) and (not from_month or month >= from_month)]
+        rows = reader.parquet(*folders) if folders else None
+        if table["base"]:
+            base = self._base_rows(name, reader.parquet(table["base"]), table["replaced"], months)
+            rows = base if rows is None else base.unionByName(rows)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
+    def _base_rows(self, name: str, base: DataFrame, replaced: list[str], months: list[str] | None) -> DataFrame:
+        if months is not None:
+            day = F.col(self.month_layout[name])
+            first, last = (F.lit(f"{m}-01").cast("date") for m in (min(months), max(months)))
+            # The plain range reaches the scan and skips row groups.
+            base = base.where((day >= first) & (day <= F.last_day(last)) & month_of(day).isin(months))
+        if replaced:
+            month = month_of(F.col(self.month_layout[name]))
+            base = base.where(month.isNull() | ~month.isin(replaced))
+        return base
+
+    # -- writing -------------------------------------------------------------------
+    def attach(self, name: str, path: str) -> bool:
+        """Let a table start from the Parquet data at `path`, without copying.
+        Returns False, and makes no table, when nothing is there."""
+        if not self._exists(path):
+            return False
+        with self.together():
+            self._tables()[name] = {"schema": self.spark.read.parquet(path).schema.jsonValue(),
+                                    "base": path, "replaced": [], "parts": []}
+        return True
+
+    def _write(self, name: str, df: DataFrame) -> list[tuple[str, str]]:
+        """Write rows to a new folder; returns its parts as (month, folder)."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:16]}"
+        self._written.append(folder)
+        if name not in self.month_layout:
+            df.write.mode("error").parquet(folder)
+            return [("", folder)]
+        # REBALANCE groups rows by month, and adaptive execution splits a
+        # month larger than the advisory partition size over several tasks
+        # (and merges small ones), so no month funnels into one task and
+        # each task writes few files.
+        df.withColumn(MONTH, month_of(F.col(self.month_layout[name]))).hint("rebalance", MONTH) \
+            .sortWithinPartitions(MONTH).write.mode("error").partitionBy(MONTH).parquet(folder)
         prefix = f"{MONTH}="
-        return sorted(c[len(prefix):] for c in self._children(self.path(name)) if c.startswith(prefix))
-
-    def _with_month(self, name: str, df: DataFrame) -> DataFrame:
-        return df.withColumn(MONTH, month_of(F.col(self.month_layout[name])))
-
-    def _stage(self, name: str, df: DataFrame, token: str) -> str:
-        staged = f"{self.root}/_staging/{token}/{name}"
-        writer_df = df
-        if name in self.month_layout:
-            # REBALANCE groups rows by month, and adaptive execution splits a
-            # month larger than the advisory partition size over several tasks
-            # (and merges small ones), so no month funnels into one task and
-            # each task writes few files.
-            writer_df = self._with_month(name, df).hint("rebalance", MONTH).sortWithinPartitions(MONTH)
-            writer_df.write.mode("error").partitionBy(MONTH).parquet(staged)
-        else:
-            writer_df.write.mode("error").parquet(staged)
-        self._write_text(f"{staged}/_schema.json", df.schema.json())
-        return staged
+        return [(c.removeprefix(prefix), f"{folder}/{c}") for c in self._children(folder) if c.startswith(prefix)]
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace schema and rows of a table with `df`, creating it if absent.
-
-        `df` may read the table itself: it is fully written to staging before
-        the old folder moves away.
-        """
-        token = uuid.uuid4().hex[:16]
-        staged = self._stage(name, df, token)
-        self._swap(token, name, staged, months=None)
+        `df` may read the table itself."""
+        parts = self._write(name, df)
+        with self.together():
+            self._tables()[name] = {"schema": df.schema.jsonValue(), "base": None, "replaced": [], "parts": parts}
 
     def replace_months(self, name: str, df: DataFrame, months: list[str]) -> None:
         """Replace the listed months of a month-laid-out table with the rows of
@@ -142,78 +172,33 @@ class TableStore:
         Other months are not touched."""
         if name not in self.month_layout:
             raise ValueError(f"table {name} has no month layout")
-        if not self.exists(name):
-            self.replace(name, df)
-            return
-        token = uuid.uuid4().hex[:16]
-        staged = self._stage(name, df, token)
-        self._swap(token, name, staged, months=sorted(set(months)))
+        parts = self._write(name, df)
+        with self.together():
+            old = self._tables()[name]
+            self._tables()[name] = old | {
+                "replaced": sorted({*old["replaced"], *months}) if old["base"] else [],
+                "parts": [p for p in old["parts"] if p[0] not in months] + parts}
 
     def create_empty(self, name: str, schema: T.StructType) -> None:
         self.replace(name, self.spark.createDataFrame([], schema))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows as new files; existing files are left as they are."""
+        """Add rows in a new folder, creating the table if absent."""
         if not self.exists(name):
             self.replace(name, df)
             return
-        token = uuid.uuid4().hex[:16]
-        staged = self._stage(name, df, token)
-        self._journal(token, {"table": name, "staged": staged, "kind": "append"})
-        self._finish(token)
-
-    # -- swaps and recovery ------------------------------------------------------
-    def _journal(self, token: str, entry: dict) -> None:
-        self._write_text(f"{self.root}/_journal/{token}.json", json.dumps(entry))
-
-    def _swap(self, token: str, name: str, staged: str, months: list[str] | None) -> None:
-        if months is None:
-            entry = {"table": name, "staged": staged, "kind": "full"}
-        else:
-            prefix = f"{MONTH}="
-            written = {c[len(prefix):] for c in self._children(staged) if c.startswith(prefix)}
-            entry = {"table": name, "staged": staged, "kind": "months",
-                     "months": sorted(written), "clear": sorted(set(months) - written)}
-        self._journal(token, entry)
-        self._finish(token)
-
-    def _finish(self, token: str) -> None:
-        entry = json.loads(self._read_text(f"{self.root}/_journal/{token}.json"))
-        name, staged, kind = entry["table"], entry["staged"], entry["kind"]
-        final = self.path(name)
-        retired = f"{self.root}/_retired/{token}/{name}"
-        if kind == "full":
-            if self._exists(staged):
-                if self._exists(final):
-                    self._rename(final, retired)
-                self._rename(staged, final)
-        elif kind == "months":
-            for month in entry["months"]:
-                part = f"{MONTH}={month}"
-                if self._exists(f"{staged}/{part}"):
-                    if self._exists(f"{final}/{part}"):
-                        self._rename(f"{final}/{part}", f"{retired}/{part}")
-                    self._rename(f"{staged}/{part}", f"{final}/{part}")
-            for month in entry["clear"]:
-                part = f"{MONTH}={month}"
-                if self._exists(f"{final}/{part}"):
-                    self._rename(f"{final}/{part}", f"{retired}/{part}")
-            if self._exists(f"{staged}/_schema.json"):
-                if self._exists(f"{final}/_schema.json"):
-                    self._rename(f"{final}/_schema.json", f"{retired}/_schema.json")
-                self._rename(f"{staged}/_schema.json", f"{final}/_schema.json")
-        elif kind == "append":
-            for child in self._children(staged):
-                if child.startswith("part-"):
-                    self._rename(f"{staged}/{child}", f"{final}/{token}-{child}")
-                elif child.startswith(f"{MONTH}="):
-                    for leaf in self._children(f"{staged}/{child}"):
-                        if leaf.startswith("part-"):
-                            self._rename(f"{staged}/{child}/{leaf}", f"{final}/{child}/{token}-{leaf}")
-        self._rename(f"{self.root}/_journal/{token}.json", f"{self.root}/_journal_done/{token}.json")
-
-    def recover(self) -> None:
-        """Finish swaps that a stopped job journaled but did not complete."""
-        for child in sorted(self._children(f"{self.root}/_journal")):
-            if child.endswith(".json"):
-                self._finish(child[:-len(".json")])
+        parts = self._write(name, df)
+        with self.together():
+            old = self._tables()[name]
+            self._tables()[name] = old | {"parts": old["parts"] + parts}
+
+    def remove_superseded(self) -> int:
+        """Delete the folders that this object wrote and no table uses any
+        more; returns their number. Frames read before may need them."""
+        used = {path for table in self._tables().values() for _, path in table["parts"]}
+        unused = [w for w in self._written if not any(u == w or u.startswith(f"{w}/") for u in used)]
+        for folder in unused:
+            fs, p = self._path(folder)
+            fs.delete(p, True)
+            self._written.remove(folder)
+        return len(unused)

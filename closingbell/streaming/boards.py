@@ -1,6 +1,6 @@
 """Streaming jobs over a folder of landed tables, each `(spark, folder)`.
 
-Each function copies the tables it maintains into a new store, runs its
+Each function opens a new store over the tables it maintains, runs its
 stream over everything landed so far (available-now trigger), and returns the
 maintained table. `ingest.start` with a lasting store and checkpoint resumes a
 stream where it stopped.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.plans import jobs
-from closingbell.plans.tasks import clone_store
+from closingbell.plans.tasks import store_over
 from closingbell.session import fresh_dir
 from closingbell.sources.tables import read_table
 from closingbell.streaming import ingest
@@ -24,21 +24,21 @@ def _run(query) -> None:
 
 
 def stream_ingest_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
-    store = clone_store(spark, folder, [jobs.RAW_RATES])
+    store = store_over(spark, folder, [jobs.RAW_RATES])
     stream = ingest.stream_table(spark, folder, "fx_responses")
     _run(ingest.start(stream, lambda df, name: ingest.fx_rate_batch(store, df, name), fresh_dir(spark, "stream-fx")))
     return store.read(jobs.RAW_RATES)
 
 
 def stream_ingest_eod_prices(spark: SparkSession, folder: str) -> DataFrame:
-    store = clone_store(spark, folder, [jobs.RAW_PRICES])
+    store = store_over(spark, folder, [jobs.RAW_PRICES])
     stream = ingest.stream_table(spark, folder, "eod_records")
     _run(ingest.start(stream, lambda df, name: ingest.price_record_batch(store, df, name), fresh_dir(spark, "stream-eod")))
     return store.read(jobs.RAW_PRICES)
 
 
 def stream_prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
-    store = clone_store(spark, folder)
+    store = store_over(spark, folder)
     rates = read_table(spark, folder, "currency_exchange_rate")
     stream = ingest.stream_table(spark, folder, "eod_records")
     _run(ingest.start(stream, lambda df, name: ingest.converted_batch(store, df, name, rates),
@@ -50,7 +50,7 @@ def stream_prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:
-    store = clone_store(spark, folder)
+    store = store_over(spark, folder)
     stream = ingest.run_status_aggregate(ingest.stream_table(spark, folder, "pipeline_logs"))
     _run(ingest.start(stream, lambda df, name: ingest.run_status_batch(store, df, name),
                       fresh_dir(spark, "stream-runs"), output_mode="update"))

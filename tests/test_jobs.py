@@ -13,31 +13,31 @@ def table_rows(df):
 
 def test_resumed_ingest_equals_uninterrupted_run(spark, sf0001):
     records = read_table(spark, sf0001, "eod_records")
-    whole = tasks.clone_store(spark, sf0001, ["stock_price"])
+    whole = tasks.store_over(spark, sf0001, ["stock_price"])
     expected = table_rows(jobs.resume_price_ingest(whole, records))
-    stopped = tasks.clone_store(spark, sf0001, ["stock_price"])
+    stopped = tasks.store_over(spark, sf0001, ["stock_price"])
     jobs.resume_price_ingest(stopped, records, stop_after=1)
     jobs.resume_price_ingest(stopped, records, stop_after=2)
     resumed = jobs.open_store(spark, stopped.root)
     assert table_rows(jobs.resume_price_ingest(resumed, records)) == expected
-    assert expected == table_rows(jobs.upsert_price_batches(tasks.clone_store(spark, sf0001, ["stock_price"]), records))
+    assert expected == table_rows(jobs.upsert_price_batches(tasks.store_over(spark, sf0001, ["stock_price"]), records))
 
 
 def test_late_polls_are_merged_and_never_win_over_newer_ones(spark, sf0001):
     records = read_table(spark, sf0001, "eod_records")
     late = F.dayofmonth("fetched_at") % 3 == 0
-    store = tasks.clone_store(spark, sf0001, ["stock_price"])
+    store = tasks.store_over(spark, sf0001, ["stock_price"])
     jobs.resume_price_ingest(store, records.where(~late))
     jobs.resume_price_ingest(store, records)
-    expected = jobs.upsert_price_batches(tasks.clone_store(spark, sf0001, ["stock_price"]), records)
+    expected = jobs.upsert_price_batches(tasks.store_over(spark, sf0001, ["stock_price"]), records)
     assert table_rows(store.read("stock_price")) == table_rows(expected)
 
 
 def test_replay_matches_day_by_day_loop(spark, sf0001):
     records = merge.valid_price_records(read_table(spark, sf0001, "eod_records")).drop("trade_date")
-    declarative = tasks.clone_store(spark, sf0001, ["stock_price", "serving_stock_price"])
+    declarative = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price"])
     got = table_rows(jobs.replay_daily_runs(declarative, records))
-    loop = tasks.clone_store(spark, sf0001, ["stock_price", "serving_stock_price"])
+    loop = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price"])
     days = sorted(r[0] for r in records.select(F.to_date("fetched_at")).distinct().collect())
     for day in days:
         todays = records.where(F.to_date("fetched_at") == F.lit(day))
@@ -47,7 +47,7 @@ def test_replay_matches_day_by_day_loop(spark, sf0001):
 
 
 def test_ingest_twice_changes_nothing(spark, sf0001):
-    store = tasks.clone_store(spark, sf0001, ["stock_price", "currency_exchange_rate"])
+    store = tasks.store_over(spark, sf0001, ["stock_price", "currency_exchange_rate"])
     fx, eod = read_table(spark, sf0001, "fx_responses"), read_table(spark, sf0001, "eod_responses")
     first = {r.table_name: r for r in jobs.ingest_raw(store, fx, eod).collect()}
     snapshot = {t: table_rows(store.read(t)) for t in ("stock_price", "currency_exchange_rate")}
@@ -59,7 +59,7 @@ def test_ingest_twice_changes_nothing(spark, sf0001):
 
 
 def test_second_replication_copies_nothing(spark, sf0001):
-    store = tasks.clone_store(spark, sf0001, ["stock_price", "serving_stock_price", "currency_exchange_rate",
+    store = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price", "currency_exchange_rate",
                                               "serving_currency_exchange_rate"])
     jobs.replicate_tables(store)
     again = jobs.replicate_tables(store).collect()
@@ -67,7 +67,7 @@ def test_second_replication_copies_nothing(spark, sf0001):
 
 
 def test_audited_run_records_start_and_outcome(spark, sf0001):
-    store = tasks.clone_store(spark, sf0001, ["stock_price", "serving_stock_price", "currency_exchange_rate",
+    store = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price", "currency_exchange_rate",
                                               "serving_currency_exchange_rate", "pipeline_logs"])
     fx, eod = read_table(spark, sf0001, "fx_responses"), read_table(spark, sf0001, "eod_responses")
     out = audit.run_audited(store, fx, eod).orderBy("timestamp", F.col("status") != "start").collect()
@@ -77,7 +77,7 @@ def test_audited_run_records_start_and_outcome(spark, sf0001):
 
 
 def test_failed_audited_run_is_recorded_then_raised(spark, sf0001):
-    store = tasks.clone_store(spark, sf0001, ["pipeline_logs"])
+    store = tasks.store_over(spark, sf0001, ["pipeline_logs"])
     broken = read_table(spark, sf0001, "fx_responses").drop("body")
     with pytest.raises(Exception):
         audit.run_audited(store, broken, read_table(spark, sf0001, "eod_responses"), pipeline="p_test")

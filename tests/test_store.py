@@ -1,5 +1,4 @@
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,13 +30,13 @@ def rows(store, name="stock_price"):
 
 
 def test_upsert_replaces_every_column_and_keeps_other_months(spark, store):
-    jan_files = set(store._children(f"{store.path('stock_price')}/month=2025-01"))
+    january = store.read("stock_price", ["2025-01"]).inputFiles()
     batch = prices(spark, [("2025-02-03", "A", None, 21.0, "XNYS"), ("2025-02-05", "C", 5.0, 50.0, "XNAS")])
     stats = load.upsert(store, "stock_price", batch, STOCK_PRICE_KEYS, count_changes=True)
     assert stats == {"keys_inserted": 1, "keys_updated": 1}
     assert rows(store) == [("2025-01-02", "A", 1.0, 10.0, "XNAS"), ("2025-02-03", "A", None, 21.0, "XNYS"),
                            ("2025-02-04", "B", 3.0, 30.0, None), ("2025-02-05", "C", 5.0, 50.0, "XNAS")]
-    assert set(store._children(f"{store.path('stock_price')}/month=2025-01")) == jan_files
+    assert store.read("stock_price", ["2025-01"]).inputFiles() == january
     load.upsert(store, "stock_price", batch, STOCK_PRICE_KEYS)
     assert len(rows(store)) == 4
 
@@ -88,11 +87,42 @@ def test_create_like_leaves_existing_table(spark, store):
     assert store.read("copy").count() == 1
 
 
-def test_interrupted_swap_is_finished_on_open(spark, store):
-    staged = store._stage("stock_price", prices(spark, [("2025-02-09", "Z", 7.0, 7.0, "X")]), "t1")
-    store._journal("t1", {"table": "stock_price", "staged": staged, "kind": "months",
-                          "months": ["2025-02"], "clear": []})
-    # The job stopped here; a new store object on the same root completes the swap.
+def test_writes_of_a_stopped_block_never_show(spark, store):
+    before = rows(store)
+    with pytest.raises(RuntimeError), store.together():
+        load.upsert(store, "stock_price", prices(spark, [("2025-02-09", "Z", 7.0, 7.0, "X")]), STOCK_PRICE_KEYS)
+        store.replace("other", prices(spark, []))
+        assert len(rows(store)) == 4
+        raise RuntimeError("made-up stop")
     reopened = jobs.open_store(spark, store.root)
-    assert rows(reopened) == [("2025-01-02", "A", 1.0, 10.0, "XNAS"), ("2025-02-09", "Z", 7.0, 7.0, "X")]
-    assert json.loads(reopened._read_text(f"{store.root}/_journal_done/t1.json"))["table"] == "stock_price"
+    assert rows(reopened) == before and not reopened.exists("other")
+
+
+def test_base_is_read_and_only_changed_months_are_written(spark, store):
+    base = fresh_dir(spark, "test-base")
+    store.read("stock_price").write.parquet(base)
+    over = jobs.open_store(spark, fresh_dir(spark, "test-over"))
+    assert over.attach("stock_price", base) and not over.attach("missing", base + "-none")
+    assert not over.exists("missing") and not over._children(f"{over.root}/stock_price")
+    load.upsert(over, "stock_price", prices(spark, [("2025-02-03", "A", 9.0, 9.0, "X")]), STOCK_PRICE_KEYS)
+    assert [month for month, _ in over._tables()["stock_price"]["parts"]] == ["2025-02"]
+    assert rows(over) == [("2025-01-02", "A", 1.0, 10.0, "XNAS"), ("2025-02-03", "A", 9.0, 9.0, "X"),
+                          ("2025-02-04", "B", 3.0, 30.0, None)]
+    load.insert(over, "stock_price", prices(spark, [("2025-01-03", "A", 1.5, 1.0, "X")]), STOCK_PRICE_KEYS)
+    assert len(rows(over)) == 4 and spark.read.parquet(base).count() == 3
+
+
+def test_superseded_folders_are_removed_on_request(spark, store):
+    store.replace("stock_price", store.read("stock_price"))
+    before = rows(store)
+    assert store.remove_superseded() == 1 and store.remove_superseded() == 0
+    assert rows(store) == before
+
+
+def test_rejects_of_all_runs_are_kept_once(spark, store):
+    def run(*ids):
+        rejects = spark.createDataFrame([(i, "bad_date") for i in ids], "response_id long, reason string")
+        return load.keep_rejects(store, "rejects", rejects, ["response_id"])
+    run(1, 2)
+    run(2, 3)
+    assert sorted(r.response_id for r in run(2, 3).collect()) == [1, 2, 3]

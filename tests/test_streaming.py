@@ -29,14 +29,14 @@ def landed_in_pieces(spark, folder, name, pieces=4):
 
 def test_stream_merge_equals_batch_merge_and_restarts_cleanly(spark, sf0001):
     landed = landed_in_pieces(spark, sf0001, "eod_records")
-    store = tasks.clone_store(spark, sf0001, ["stock_price"])
+    store = tasks.store_over(spark, sf0001, ["stock_price"])
     stream = spark.readStream.schema(read_table(spark, sf0001, "eod_records").schema) \
         .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landed)
     checkpoint = fresh_dir(spark, "test-stream")
     q = ingest.start(stream, lambda df, name: ingest.price_record_batch(store, df, name), checkpoint)
     q.awaitTermination()
     assert q.exception() is None
-    expected = rows(jobs.upsert_price_batches(tasks.clone_store(spark, sf0001, ["stock_price"]),
+    expected = rows(jobs.upsert_price_batches(tasks.store_over(spark, sf0001, ["stock_price"]),
                                               read_table(spark, sf0001, "eod_records")))
     assert rows(store.read("stock_price")) == expected
     again = ingest.start(stream, lambda df, name: ingest.price_record_batch(store, df, name), checkpoint)
@@ -53,7 +53,7 @@ def test_stream_rates_equal_batch_ingest(spark, sf0001):
 def test_live_closes_recover_after_a_stop(spark, sf0001):
     records = read_table(spark, sf0001, "eod_records")
     rates = read_table(spark, sf0001, "currency_exchange_rate")
-    whole, stopped = (tasks.clone_store(spark, sf0001) for _ in range(2))
+    whole, stopped = (tasks.store_over(spark, sf0001) for _ in range(2))
     ingest.converted_batch(whole, records, "stream/0", rates)
     # The run ends after the winners are stored and before the live table is.
     ingest.price_record_batch(stopped, records, "stream/0", table="stream_price_winners")
@@ -65,7 +65,7 @@ def test_live_closes_recover_after_a_stop(spark, sf0001):
 def test_poll_split_over_files_with_two_prices_is_refused(spark, sf0001):
     one = read_table(spark, sf0001, "eod_records").where(
         "symbol IS NOT NULL AND close > 0 AND to_date(left(date, 10)) IS NOT NULL").limit(1).checkpoint()
-    store = tasks.clone_store(spark, sf0001)
+    store = tasks.store_over(spark, sf0001)
     ingest.price_record_batch(store, one, "stream/0")
     ingest.price_record_batch(store, one, "stream/1")
     with pytest.raises(merge.KeyConflictError):
@@ -73,7 +73,7 @@ def test_poll_split_over_files_with_two_prices_is_refused(spark, sf0001):
 
 
 def test_rejects_are_kept_once_for_each_micro_batch(spark, sf0001):
-    store = tasks.clone_store(spark, sf0001)
+    store = tasks.store_over(spark, sf0001)
     # Two made-up rejects that differ only in what the report leaves out.
     rejects = spark.createDataFrame([(1, "null_symbol"), (1, "null_symbol")], "batch_id long, reason string")
     for name in ("stream/0", "stream/0", "stream/1"):
