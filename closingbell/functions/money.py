@@ -44,8 +44,10 @@ def with_cents(df: DataFrame, values: dict) -> DataFrame:
     for integral results; |x| * t is formed exactly as p + err with an
     error-free product, so the 15-digit mantissa M is rounded on the exact
     value; the cents are then M rounded half up at the right digit with `div`.
-    Other magnitudes (which round to 0.00, or exceed 15 integer digits) use a
-    decimal cast. The stages are narrow projections, each in generated code.
+    From 1e15 the value is rounded to tens, hundreds or thousands: as a decimal
+    while it may have a fraction, which decides ties, and as a long from 1e16.
+    Smaller magnitudes round to 0.00. A value that DECIMAL(20,2) cannot hold
+    stops the job with an overflow error. The stages are narrow projections, each in generated code.
     """
     names = list(values)
     tmp = {n: f"__cents_{i}" for i, n in enumerate(names)}
@@ -98,7 +100,12 @@ def with_cents(df: DataFrame, values: dict) -> DataFrame:
         exact = F.when(x < 0, -magnitude).otherwise(magnitude)
         finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
         other = F.round(F.when(finite, x).cast("decimal(38,18)"), 2)
-        s5[n] = F.when(F.col(f"{t}_ok"), exact).otherwise(other).cast(MONEY)
+        size = F.abs(x)
+        whole = F.when((size >= 1e15) & (size < 1e18), x).cast("long")
+        tens = F.bround(F.when((size >= 1e15) & (size < 1e16), x).cast("decimal(20,1)"), -1)
+        large = F.when(size < 1e16, tens).when(size < 1e17, F.bround(whole, -2)) \
+            .otherwise(F.bround(whole, -3)).cast("decimal(20,0)")
+        s5[n] = F.when(F.col(f"{t}_ok"), exact).when(whole.isNotNull(), large).otherwise(other).cast(MONEY)
     df = df.withColumns(s5)
     return df.drop(*[c for c in df.columns if c.startswith("__cents_")])
 

@@ -51,7 +51,8 @@ def stock_profiles(converted: DataFrame) -> DataFrame:
     Figures include later dates, so one new day changes every row of the
     symbol and the table is rebuilt rather than appended to.
     """
-    stats = _symbol_stats(converted).drop("first_date", "last_date")
+    # Stored, since both the size check and the join read it.
+    stats = _symbol_stats(converted).drop("first_date", "last_date").checkpoint()
     detail = converted.select("date", "symbol")
     joined = detail.join(bounded_broadcast(stats), "symbol", "inner")
     return joined.select(*[F.col(f.name).cast(f.dataType) for f in STOCK_PROFILES.fields])

@@ -42,6 +42,7 @@ def test_matches_exact_model_near_half_cents(spark):
             y = math.nextafter(y, math.inf if rnd.random() < 0.5 else -math.inf)
         vals.append(y)
         vals.append(-y)
+        vals.append(rnd.choice([-1, 1]) * 10 ** rnd.uniform(14.9, 17.9))
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     rows = with_cents(df, {"c": F.col("x")}).collect()
     bad = [(r.x, r.c, model(r.x)) for r in rows if r.c != model(r.x)]

@@ -23,9 +23,11 @@ def test_conversion_broadcasts_rates_and_stays_in_the_jvm(spark, sf001):
 def test_profiles_aggregate_before_joining_back(spark, sf001):
     p = read_table(spark, sf001, "stock_price")
     r = read_table(spark, sf001, "currency_exchange_rate")
-    text = plan(profiles.stock_profiles(pricing.prices_in_currencies(p, r)))
+    converted = pricing.prices_in_currencies(p, r)
+    text = plan(profiles.symbol_avg_close(converted))
     assert "partial_sum" in text and "Window" not in text
-    assert "BroadcastHashJoin" in text
+    text = plan(profiles.stock_profiles(converted))
+    assert "BroadcastHashJoin" in text and "partial_sum" not in text
 
 
 def test_incremental_extract_pushes_the_cursor_to_the_scan(spark, sf001):
