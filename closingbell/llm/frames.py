@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -61,3 +62,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             total += length
         if start < len(lengths):
             yield batch.slice(start), texts.slice(start)
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of each key, from batches that are sorted by the columns `keys`."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        whole = pa.concat_batches([*rest, batch])
+        changes = np.zeros(whole.num_rows - 1, bool)
+        for key in keys:
+            values = whole.column(key).to_numpy()
+            changes |= values[1:] != values[:-1]
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield whole.slice(start, end - start)
+        rest = [whole.slice(starts[-1])]
+    yield from rest
