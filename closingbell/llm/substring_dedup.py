@@ -16,14 +16,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.chunking import chunk_ends
+from closingbell.llm.chunking import least_ends
 from closingbell.llm.cutting import compressed, cut_documents
 from closingbell.llm.frames import row_number, slices
 from closingbell.llm.wordhash import text_bytes
 
-SHORTEST, BITS, LONGEST = 32, 4, 256
+# Chunks end at the least of the hashes of so many bytes to either side, which
+# makes them 33 bytes long on average.
+REACH = 16
 # Repeated chunks are cut from this many bytes in a row on. A passage of 50
-# words has at least so many in whole chunks; shorter phrases are left alone.
+# words, about 300 bytes, has so many in whole chunks; shorter phrases stay.
 LEAST_RUN = 128
 
 
@@ -36,7 +38,7 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
             content = data.tobytes()
             rows, digests = [], []
             for row, start, ends in zip(batch.column("row").to_pylist(), offsets.tolist(),
-                                        chunk_ends(data, offsets, SHORTEST, BITS, LONGEST)):
+                                        least_ends(data, offsets, REACH)):
                 own = {xxhash.xxh3_128_digest(content[start + a:start + b]) for a, b in zip([0, *ends], ends)}
                 rows.append(len(own))
                 digests += own
@@ -54,7 +56,7 @@ def repeated_chunks(data: bytes, extra: dict) -> np.ndarray:
     size = len(data)
     gone = np.zeros(size, bool)
     seen = set(extra["earlier"] or ())
-    ends = chunk_ends(np.frombuffer(data, np.uint8), np.array([0, size]), SHORTEST, BITS, LONGEST)[0]
+    ends = least_ends(np.frombuffer(data, np.uint8), np.array([0, size]), REACH)[0]
     start = last = 0
     for end in ends:
         digest = xxhash.xxh3_128_digest(data[last:end])
