@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm import quality_model, toxicity
 from closingbell.llm.exact_dedup import exact_groups
+from closingbell.llm.frames import saved
 from closingbell.llm.learning import is_held_out
 from closingbell.llm.mixing import mix_counts
 from closingbell.llm.near_dedup import near_groups
@@ -15,6 +18,11 @@ from closingbell.llm.quality_rules import quality_verdicts
 from closingbell.llm.substring_dedup import substring_dedup
 from closingbell.llm.suffix_dedup import remove_repeats
 from closingbell.llm.token_counts import token_counts
+from closingbell.llm.vector_codes import encode_vectors, fit_codebooks
+from closingbell.llm.web_archives import convert_arcs, read_warcs
+from closingbell.llm.word_runs import collapse_runs
+from closingbell.operators.joins import bounded_broadcast
+from closingbell.session import fresh_dir
 from closingbell.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -94,3 +102,49 @@ def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses where every repeated string of 200 bytes goes."""
     return cut_report(remove_repeats(read_table(spark, folder, "documents")))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each text's number of word runs, the run with the most periods (of equal
+    ones the first, then the shortest period), and digests of all runs and of
+    the text without its repeats."""
+    # Equal ratios give equal doubles, and unequal ones differ in texts of less than 2**26 words.
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r.length / r.period).alias("periods"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = collapse_runs(docs).withColumn("best", F.array_max(ranked))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable vector's code and error, the error of all vectors with its
+    label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    numbers = [] if books is None else books.ravel().tolist()
+    digest = hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+    codes = saved(encode_vectors(vectors, books), "codes")
+    totals = saved(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    joined = codes.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def converted_pages(spark: SparkSession, arc_path: str) -> DataFrame:
+    """What the WARC archives made from ARC files hold for each page.
+
+    The addresses in the ARC files end with the page's number, as in #page=17. Of
+    pages with the same payload the one with the smallest number keeps it.
+    """
+    def number(url: str) -> Column:
+        return F.regexp_extract(url, r"#page=(-?\d+)$", 1).cast("long")
+
+    warc_path = fresh_dir(spark, "warc")
+    convert_arcs(spark, arc_path, warc_path, first_by=number("url"))
+    found = read_warcs(spark, warc_path)
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
+    return found.select(number("url").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+                        F.when(F.col("refers_to").isNotNull(), number("refers_to_url")).alias("refers_to"))

@@ -87,3 +87,18 @@ def sequence_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.n
         factor = np.uint64(pow(_BASE, 2 * i + 3, 2**64))
         total += np.where(left > i, padded[first + i] * factor, np.uint64(0))
     return mix(total), run_bounds
+
+
+def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """All words of a string array without nulls, and for each text the number
+    of words before it (one more entry than texts)."""
+    data, offsets = text_bytes(texts)
+    solid = ~_IS_SPACE[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    begins[firsts] = solid[firsts]
+    starts = np.flatnonzero(begins)
+    ends = np.append(np.cumsum(solid)[starts] - 1, solid.sum()).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data[solid]))
+    return words, np.searchsorted(starts, offsets)
