@@ -197,5 +197,5 @@ def convert_arcs(spark: SparkSession, arc_path: str, warc_path: str, first_by: C
     records = _with_identity(read_arcs(spark, arc_path))
     firsts = saved(_first_captures(records, F.col("captured_at") if first_by is None else first_by), "first-captures")
     typed = records.join(firsts, F.col("payload_digest") == F.col("of"), "left")
-    (_as_text(typed).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+    (_as_text(typed).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(warc_path))
