@@ -12,3 +12,8 @@ def is_json_object(body: Column) -> Column:
     complete object, so it separates the two. Null text gives false.
     """
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+
+
+def json_text(value: Column) -> Column:
+    """The text of a JSON string read as a variant; null for other JSON types."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

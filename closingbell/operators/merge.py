@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import trade_day
 from closingbell.functions.values import nan_to_null, same_price_value
-from closingbell.schemas import PRICE_VALUES, STOCK_PRICE, STOCK_PRICE_KEYS
+from closingbell.schemas import PRICE_VALUES, RATE, STOCK_PRICE, STOCK_PRICE_KEYS
 
 RECORD_COLUMNS = (
     "batch_id", "fetched_at", "date", "symbol", "exchange",
@@ -24,6 +24,11 @@ RECORD_COLUMNS = (
 )
 
 
+# Batches by age, and equally old ones by id.
+BATCH_ORDER = ("fetched_at", "batch_id")
+RESPONSE_ORDER = ("fetched_at", "response_id")
+
+
 class KeyConflictError(RuntimeError):
     """One batch reports a key with two different records."""
 
@@ -54,64 +59,60 @@ def quarantine_price_records(records: DataFrame) -> DataFrame:
         .select("batch_id", "fetched_at", "date", "symbol", "reason", "copies")
 
 
-def _record_struct(records: DataFrame):
-    return F.struct(*[F.col(c) for c in RECORD_COLUMNS if c in records.columns])
+def record_hashes(valid: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """For each key of each batch the least and the greatest hash of its records.
 
+    They differ where a batch reports a key in two ways, in any column. Copies of
+    a record don't, null equals null and NaN equals NaN. Only these few bytes of
+    a record are moved to find out.
+    """
+    cols = [F.col(c) for c in RECORD_COLUMNS if c in valid.columns and c != batch]
+    # A hash skips nulls, so their places are hashed too.
+    record = F.xxhash64(*cols, *[c.isNull() for c in cols])
+    return valid.groupBy(batch, "trade_date", "symbol").agg(F.min(record).alias("least"), F.max(record).alias("greatest"))
 
-def batch_versions(valid: DataFrame) -> DataFrame:
-    """One row per (batch, date, symbol): its record and whether the batch
-    holds more than one distinct record for that key. Identical copies of a
-    record are not a conflict; null equals null and NaN equals NaN.
 
-    A batch is one poll: its id together with its fetch time, the pair that
-    orders batches. An id landed again at another time is a later batch."""
-    rec = _record_struct(valid)
-    per_batch = valid.groupBy("batch_id", "fetched_at", "trade_date", "symbol").agg(
-        F.min(rec).alias("lo"), F.max(rec).alias("hi"))
-    return per_batch.select(
-        "batch_id", "trade_date", "symbol", "fetched_at",
-        F.col("hi").alias("record"),
-        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict"))
+def fail_on_conflicts(hashes: DataFrame) -> None:
+    """Raise when a batch reports a key in two ways."""
+    bad = hashes.where("least != greatest").select("trade_date", "symbol").limit(5).collect()
+    if bad:
+        keys = ", ".join(f"({r['trade_date']}, {r['symbol']})" for r in bad)
+        raise KeyConflictError(f"a batch holds different records for the same key: {keys}")
 
 
 def key_conflicts_in_batches(records: DataFrame) -> DataFrame:
     """Keys for which one batch reports two or more distinct valid records."""
     valid = valid_price_records(records)
-    versions = valid.groupBy("batch_id", "trade_date", "symbol").agg(
-        F.count_distinct(_record_struct(valid)).alias("versions"))
+    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c in records.columns])
+    versions = valid.groupBy("batch_id", "trade_date", "symbol").agg(F.count_distinct(record).alias("versions"))
     return versions.where(F.col("versions") > 1).select(
         "batch_id", F.col("trade_date").alias("date"), "symbol", "versions")
 
 
-def batch_winners(records: DataFrame) -> DataFrame:
-    """The newest valid record per (date, symbol) in the raw price table's
-    shape, plus `conflict` (any batch reported the key two ways) and the
-    winning batch's `fetched_at` and `batch_id`."""
-    versions = batch_versions(valid_price_records(records))
-    ordered = F.struct("fetched_at", "batch_id", "record")
-    won = versions.groupBy("trade_date", "symbol").agg(
-        F.max(ordered).alias("w"), F.max(F.col("conflict").cast("int")).alias("conflicts"))
-    r = F.col("w.record")
-    return won.select(
-        F.col("trade_date").alias("date"), "symbol",
-        *[nan_to_null(r.getField(c)).alias(c) for c in ("open", "high", "low", "close", "volume")],
-        r.getField("exchange").alias("exchange"),
-        F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.batch_id").alias("batch_id"),
-        (F.col("conflicts") > 0).alias("conflict"),
-    )
+def newest_records(valid: DataFrame, order_by=BATCH_ORDER, more=()) -> DataFrame:
+    """The newest valid record per (date, symbol) in the raw price table's shape,
+    with the columns it is newest by and those named in `more`."""
+    fields = [*order_by, *PRICE_VALUES, *more]
+    won = valid.groupBy(F.col("trade_date").alias("date"), "symbol").agg(F.max(F.struct(*fields)).alias("w"))
+    return won.select("date", "symbol", *[
+        (F.col(f"w.{c}") if c in order_by or c == "exchange" else nan_to_null(F.col(f"w.{c}"))).alias(c)
+        for c in (*PRICE_VALUES, *more, *order_by)])
 
 
-def as_stock_price(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in STOCK_PRICE.fields])
+def batch_winners(records: DataFrame, more=()) -> DataFrame:
+    """The record of the newest batch per (date, symbol), see `newest_records`.
+    Raises when a batch reports a key in two ways, since then none of them wins.
 
+    A batch is all records with one batch_id; of batches fetched at the same time
+    the one with the larger id is newer.
+    """
+    valid = valid_price_records(records)
+    fail_on_conflicts(record_hashes(valid))
+    return newest_records(valid, more=more)
 
-def fail_on_conflicts(winners: DataFrame) -> None:
-    """Raise when any winner's key was reported two ways by one batch."""
-    bad = winners.where(F.col("conflict")).select("date", "symbol").limit(5).collect()
-    if bad:
-        keys = ", ".join(f"({r['date']}, {r['symbol']})" for r in bad)
-        raise KeyConflictError(f"a batch holds different records for the same key: {keys}")
+
+def as_stock_price(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in STOCK_PRICE.fields])
 
 
 def check_batch_keys(batch: DataFrame, keys: tuple | list) -> None:
@@ -198,10 +199,8 @@ def approx_symbols_per_exchange(records: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("symbol", rsd).cast("long").alias("symbols_approx"))
 
 
-def rate_winners(accepted: DataFrame) -> DataFrame:
-    """Newest accepted rate row per date: latest fetch, then larger response id."""
-    ordered = F.struct("fetched_at", "response_id", "base", "rate_usd", "rate_cny", "rate_inr", "rate_aud")
-    won = accepted.groupBy("date").agg(F.max(ordered).alias("w"))
-    return won.select("date", *[F.col(f"w.{c}").alias(c) for c in
-                                ("base", "rate_usd", "rate_cny", "rate_inr", "rate_aud",
-                                 "fetched_at", "response_id")])
+def rate_winners(accepted: DataFrame, order_by=RESPONSE_ORDER) -> DataFrame:
+    """Newest accepted rate row per date."""
+    fields = [*order_by, *[f.name for f in RATE.fields if f.name != "date"]]
+    won = accepted.groupBy("date").agg(F.max(F.struct(*fields)).alias("w"))
+    return won.select("date", *[F.col(f"w.{c}").alias(c) for c in fields])

@@ -159,6 +159,20 @@ def latest_converted(converted: DataFrame, as_of: dt.date | str | None = None) -
     return latest.select("symbol", *[F.col(f"latest.{c}").alias(c) for c in value_cols])
 
 
-def sort_date_symbol(df: DataFrame) -> DataFrame:
-    """Order a published table by date, then symbol, for presentation."""
-    return df.orderBy("date", "symbol")
+def sort_date_symbol(converted: DataFrame) -> DataFrame:
+    """Converted closes by date and then symbol, each with its place from 1 on.
+
+    Ranges of the order are sorted side by side and counted; a row's place is its
+    place in its range and the rows in the ranges before. No task sees all rows.
+    """
+    ranges = converted.repartitionByRange("date", "symbol").sortWithinPartitions("date", "symbol")
+    # The high bits of this number are the range, the low 33 the place in it.
+    place = F.monotonically_increasing_id()
+    numbered = ranges.withColumn("place", place).checkpoint()
+    of_range = F.shiftright("place", 33)
+    sizes = numbered.groupBy(of_range.alias("range")).agg(F.count("*").alias("n"))  # a row for each range
+    before = F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = F.broadcast(sizes.select("range", before.alias("before")))
+    position = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
+    return numbered.join(offsets, of_range == F.col("range")).select(
+        position.alias("position"), *[f.name for f in PRICES_IN_CURRENCIES.fields])

@@ -13,13 +13,12 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import trade_day
-from closingbell.functions.values import nan_to_null
+from closingbell.functions.dates import month_of
 from closingbell.operators import merge, pricing, profiles
-from closingbell.schemas import RATE, RATE_KEYS, STOCK_PRICE_KEYS
+from closingbell.schemas import PRICE_VALUES, RATE, RATE_KEYS, STOCK_PRICE_KEYS
 from closingbell.sinks import load
 from closingbell.sinks.store import TableStore
-from closingbell.sources import extract, feeds
+from closingbell.sources import extract, feeds, rest
 
 log = logging.getLogger("closingbell.jobs")
 
@@ -31,7 +30,9 @@ RUN_HISTORY = "pipeline_logs"
 # Tables laid out in month folders, with the date column the month comes from.
 MONTH_LAYOUT = {RAW_PRICES: "date", SERVING_PRICES: "date", PUBLISHED_CLOSES: "date",
                 PUBLISHED_PROFILES: "date", "stock_price_versions": "date",
+                "stock_price_polls": "trade_date",
                 "stream_price_winners": "date", "stream_price_winners_versions": "date",
+                "stream_price_winners_polls": "trade_date",
                 "live_prices_in_currencies": "date"}
 
 # Raw-to-serving copies: source, target, keys and cursor column.
@@ -41,9 +42,10 @@ REPLICATIONS = (
 )
 
 
-def open_store(spark, root: str) -> TableStore:
-    """The market tables stored under `root`."""
-    return TableStore(spark, root, MONTH_LAYOUT)
+def open_store(spark, root: str, bases: dict | None = None, take_over: bool = False) -> TableStore:
+    """The market tables stored under `root`, or started from `bases` by name.
+    `take_over` allows writing tables whose last writer was killed."""
+    return TableStore(spark, root, MONTH_LAYOUT, bases, take_over)
 
 
 def _rate_rows(df: DataFrame) -> DataFrame:
@@ -85,55 +87,31 @@ def quarantine_price_records(store: TableStore, records: DataFrame) -> DataFrame
                              ["batch_id", "fetched_at", "date", "symbol", "reason", "copies"])
 
 
-def ingest_fx_rates(store: TableStore, responses: DataFrame) -> dict:
+def ingest_fx_rates(store: TableStore, responses: DataFrame, order_by=merge.RESPONSE_ORDER) -> dict:
     """Quarantine rejected rate responses and upsert the newest accepted rate
     per day into the raw rate table."""
     log.info("ingesting rate responses")
-    quarantine_fx_responses(store, responses)
-    winners = merge.rate_winners(feeds.accepted_fx_rates(responses)).checkpoint()
+    checked = feeds.checked_fx_responses(responses).checkpoint()  # bodies are parsed once
+    load.keep_rejects(store, "fx_response_quarantine", feeds.rejected(checked), ["response_id"])
+    winners = merge.rate_winners(checked.where(F.col("reason").isNull()), order_by).checkpoint()
     return load.upsert(store, RAW_RATES, _rate_rows(winners), RATE_KEYS, count_changes=True)
 
 
-def eod_record_versions(responses: DataFrame) -> DataFrame:
-    """Valid records of parseable price envelopes, with their version
-    (fetch time, response id) and whether their response reports the key
-    two different ways."""
-    rec = feeds.explode_records(responses)
-    valid = rec.withColumn("trade_date", trade_day(F.col("date"))) \
-        .where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    fields = [c for c in rec.columns if c not in ("response_id", "fetched_at", "position")]
-    r = F.struct(*fields)
-    per_resp = valid.groupBy("response_id", "trade_date", "symbol").agg(
-        F.min(r).alias("lo"), F.max(r).alias("hi"), F.max("fetched_at").alias("fetched_at"))
-    return per_resp.select("response_id", "fetched_at", "trade_date", "symbol",
-                           F.col("hi").alias("record"),
-                           (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict"))
-
-
-def ingest_eod_prices(store: TableStore, responses: DataFrame) -> dict:
+def ingest_eod_prices(store: TableStore, responses: DataFrame, order_by=merge.RESPONSE_ORDER) -> dict:
     """Quarantine bad envelopes and unkeyable records, refuse a response that
     reports one key two ways, and upsert the newest record per day and
     symbol into the raw price table."""
     log.info("ingesting price responses")
-    quarantine_eod_responses(store, responses)
-    rec = feeds.explode_records(responses)
-    bad = rec.select("response_id", "position", "date", "symbol",
-                     F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
-                     .when(trade_day(F.col("date")).isNull(), F.lit("bad_date")).alias("reason")) \
-        .where(F.col("reason").isNotNull())
-    load.keep_rejects(store, "eod_record_quarantine", bad, ["response_id", "position"])
-    versions = eod_record_versions(responses)
-    won = versions.groupBy("trade_date", "symbol").agg(
-        F.max(F.struct("fetched_at", "response_id", "record")).alias("w"),
-        F.max(F.col("conflict").cast("int")).alias("conflicts"))
-    winners = won.select(
-        F.col("trade_date").alias("date"), "symbol",
-        *[nan_to_null(F.col(f"w.record.{c}")).alias(c) for c in ("open", "high", "low", "close", "volume")],
-        F.col("w.record.exchange").alias("exchange"),
-        (F.col("conflicts") > 0).alias("conflict")).checkpoint()
-    merge.fail_on_conflicts(winners)
-    return load.upsert(store, RAW_PRICES, merge.as_stock_price(winners), STOCK_PRICE_KEYS,
-                       count_changes=True)
+    checked = feeds.checked_eod_responses(responses).checkpoint()  # bodies are parsed once
+    load.keep_rejects(store, "eod_response_quarantine", feeds.rejected(checked), ["response_id"])
+    records = merge.with_trade_date(feeds.records_of(checked))
+    reason = F.when(F.col("symbol").isNull(), F.lit("null_symbol")).when(F.col("trade_date").isNull(), F.lit("bad_date"))
+    bad = records.select("response_id", "position", "date", "symbol", reason.alias("reason"))
+    load.keep_rejects(store, "eod_record_quarantine", bad.where(F.col("reason").isNotNull()), ["response_id", "position"])
+    valid = records.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
+    merge.fail_on_conflicts(merge.record_hashes(valid, "response_id"))
+    winners = merge.as_stock_price(merge.newest_records(valid, order_by)).checkpoint()
+    return load.upsert(store, RAW_PRICES, winners, STOCK_PRICE_KEYS, count_changes=True)
 
 
 def ingest_raw(store: TableStore, fx_responses: DataFrame, eod_responses: DataFrame) -> DataFrame:
@@ -150,6 +128,45 @@ def ingest_raw(store: TableStore, fx_responses: DataFrame, eod_responses: DataFr
         rows, "table_name string, rows_before long, keys_inserted long, keys_updated long, rows_after long")
 
 
+# -- fetching the feeds ---------------------------------------------------------------------
+
+LANDED = "landed_replies"
+
+
+def fetch_and_publish_closes(store: TableStore, requests: DataFrame, send: rest.Sender, **options) -> DataFrame:
+    """Fetch both feeds, update the raw tables and rebuild the converted closes.
+
+    Requests with a requested_date are for rates, the others for prices. Of replies
+    on the same day or price the one to the larger request id wins, so the order of
+    fetching doesn't matter. Requests that fail add nothing and stop nothing.
+    """
+    landed = rest.land_replies(store, LANDED, requests, send, **options)
+    ingest_fx_rates(store, landed.where("requested_date IS NOT NULL"), ("response_id",))
+    ingest_eod_prices(store, landed.where("requested_date IS NULL"), ("response_id",))
+    return publish_prices_in_currencies(store, store.read(RAW_PRICES), store.read(RAW_RATES))
+
+
+def backfill_fx_rates(store: TableStore, requests: DataFrame, send: rest.Sender, **options) -> DataFrame:
+    """Fetch the rates of days that have usable prices but no rate, add them to
+    the raw rate table, and return the closes that can be converted now.
+
+    Only requests for such days are sent. A reply about another day than the one
+    asked for is rejected. A day without an accepted reply is asked for again in the
+    next run. Rates that are there already never change.
+    """
+    missing = pricing.fx_backfill_requests(store.read(RAW_PRICES), store.read(RAW_RATES))
+    days = missing.select(F.date_format("request_date", "yyyy-MM-dd").alias("requested_date"))  # at most the calendar's days
+    wanted = requests.join(F.broadcast(days), "requested_date", "left_semi")
+    landed = rest.land_replies(store, LANDED, wanted, send, again=True, **options)
+    checked = feeds.checked_fx_responses(landed, more=["requested_date"]).withColumn(
+        "reason", F.when(F.col("reason").isNull() & (F.col("requested_date") != F.col("date").cast("string")), "other_day")
+        .otherwise(F.col("reason"))).checkpoint()
+    load.keep_rejects(store, "fx_response_quarantine", feeds.rejected(checked), ["response_id"])
+    added = _rate_rows(merge.rate_winners(checked.where(F.col("reason").isNull()), ("response_id",))).checkpoint()
+    load.insert(store, RAW_RATES, added, RATE_KEYS)
+    return pricing.prices_in_currencies(store.read(RAW_PRICES), added)
+
+
 # -- merging landed batches -------------------------------------------------------------------
 
 def upsert_price_batches(store: TableStore, records: DataFrame) -> DataFrame:
@@ -157,20 +174,18 @@ def upsert_price_batches(store: TableStore, records: DataFrame) -> DataFrame:
     winning per day and symbol; rewrites only the months that receive records."""
     log.info("merging landed price batches")
     quarantine_price_records(store, records)
-    winners = merge.batch_winners(records).checkpoint()
-    merge.fail_on_conflicts(winners)
-    load.upsert(store, RAW_PRICES, merge.as_stock_price(winners), STOCK_PRICE_KEYS)
+    winners = merge.as_stock_price(merge.batch_winners(records)).checkpoint()
+    load.upsert(store, RAW_PRICES, winners, STOCK_PRICE_KEYS)
     return store.read(RAW_PRICES)
 
 
 def insert_new_prices(store: TableStore, records: DataFrame) -> DataFrame:
     """Append the winning records whose key the raw table lacks."""
-    winners = merge.batch_winners(records).checkpoint()
-    merge.fail_on_conflicts(winners)
-    batch = merge.as_stock_price(winners)
-    if store.exists(RAW_PRICES):
-        batch = batch.join(store.read(RAW_PRICES).select(*STOCK_PRICE_KEYS), list(STOCK_PRICE_KEYS), "left_anti")
-    load.insert(store, RAW_PRICES, batch.checkpoint(), STOCK_PRICE_KEYS)
+    batch = merge.as_stock_price(merge.batch_winners(records))
+    with store.writing(RAW_PRICES):
+        if store.exists(RAW_PRICES):
+            batch = batch.join(store.read(RAW_PRICES).select(*STOCK_PRICE_KEYS), list(STOCK_PRICE_KEYS), "left_anti")
+        load.insert(store, RAW_PRICES, batch.checkpoint(), STOCK_PRICE_KEYS)
     return store.read(RAW_PRICES)
 
 
@@ -178,33 +193,32 @@ PROGRESS = "price_batches_applied"
 
 
 def resume_price_ingest(store: TableStore, records: DataFrame, stop_after: int | None = None) -> DataFrame:
-    """Restartable merge of landed batches, committed one fetch month at a time.
+    """Restartable merge of landed batches, one fetch month at a time.
 
     Each applied batch is recorded with its number of records. A later run
     takes the batches that are not recorded or have more records by now,
     whenever they were fetched. The version of each stored price is kept too,
-    so an old batch that lands late never replaces a newer one. Prices,
-    versions and progress change together, so a stopped run can be run again.
-    `stop_after` ends the run after that many commits, as an interrupted job
-    would.
+    so an old batch that lands late never replaces a newer one. Progress is
+    recorded last: a month that was stopped half-way is merged again, which
+    gives the same rows. `stop_after` ends the run after that many months, as an
+    interrupted job would.
     """
-    batches = records.groupBy("batch_id", "fetched_at").agg(F.count("*").alias("n"))
+    batches = records.groupBy("batch_id").agg(F.count("*").alias("n"), F.min("fetched_at").alias("fetched_at"))
     if store.exists(PROGRESS):
-        applied = store.read(PROGRESS).groupBy("batch_id", "fetched_at").agg(F.max("n").alias("applied"))
-        batches = batches.join(applied, ["batch_id", "fetched_at"], "left").where("applied IS NULL OR applied < n")
-    batches = batches.select("batch_id", "fetched_at", "n", F.date_format("fetched_at", "yyyy-MM").alias("fetch_month"))
-    batches = batches.checkpoint()
+        applied = store.read(PROGRESS).groupBy("batch_id").agg(F.max("n").alias("applied"))
+        batches = batches.join(applied, "batch_id", "left").where("applied IS NULL OR applied < n")
+    batches = batches.select("batch_id", "n", month_of(F.col("fetched_at")).alias("fetch_month")).checkpoint()
+    pending = records.join(batches, "batch_id")
+    quarantine_price_records(store, pending)
+    valid = merge.valid_price_records(pending)
+    merge.fail_on_conflicts(merge.record_hashes(valid))
     # One value per calendar month of fetches: a set bounded by the calendar.
     months = sorted(r[0] for r in batches.select("fetch_month").distinct().collect())
     for month in months[:stop_after]:
         own = batches.where(F.col("fetch_month") == month)
-        landed = records.join(own.select("batch_id", "fetched_at"), ["batch_id", "fetched_at"], "left_semi")
-        winners = merge.batch_winners(landed).checkpoint()
-        merge.fail_on_conflicts(winners)
-        with store.together():
-            load.merge_newer(store, RAW_PRICES, f"{RAW_PRICES}_versions", winners, STOCK_PRICE_KEYS,
-                             ["fetched_at", "batch_id"], ["open", "high", "low", "close", "volume", "exchange"])
-            store.append(PROGRESS, own.select("batch_id", "fetched_at", "n"))
+        winners = merge.newest_records(valid.where(F.col("fetch_month") == month))
+        load.merge_newer(store, RAW_PRICES, f"{RAW_PRICES}_versions", winners, STOCK_PRICE_KEYS, merge.BATCH_ORDER, PRICE_VALUES)
+        store.append(PROGRESS, own.select("batch_id", "n"))
     return store.read(RAW_PRICES)
 
 
@@ -268,12 +282,10 @@ def replay_daily_runs(store: TableStore, records: DataFrame) -> DataFrame:
     serving_mark = extract.high_water_mark(serving0)
     raw_max = extract.high_water_mark(raw0)
     valid = merge.valid_price_records(records).withColumn("fetch_day", F.to_date("fetched_at"))
-    versions = merge.batch_versions(valid).withColumn("fetch_day", F.to_date("fetched_at"))
     bounds = records.agg(F.min(F.to_date("fetched_at")).alias("a"), F.max(F.to_date("fetched_at")).alias("b")).first()
     if bounds["a"] is None:
         return serving0
-    if versions.where(F.col("conflict")).limit(1).count():
-        raise merge.KeyConflictError("a batch holds different records for the same key")
+    merge.fail_on_conflicts(merge.record_hashes(valid))
 
     days = spark.createDataFrame([(bounds["a"], bounds["b"])], "a date, b date") \
         .select(F.explode(F.sequence("a", "b")).alias("day"))
@@ -296,12 +308,8 @@ def replay_daily_runs(store: TableStore, records: DataFrame) -> DataFrame:
         .select(F.col("v").alias("trade_date"), "last_copy_day")
     cutoff = pricing.bounded_broadcast(cutoff)
 
-    eligible = versions.join(cutoff, "trade_date").where(F.col("fetch_day") <= F.col("last_copy_day"))
-    won = eligible.groupBy("trade_date", "symbol").agg(F.max(F.struct("fetched_at", "batch_id", "record")).alias("w"))
-    from_records = won.select(
-        F.col("trade_date").alias("date"), "symbol",
-        *[nan_to_null(F.col(f"w.record.{c}")).alias(c) for c in ("open", "high", "low", "close", "volume")],
-        F.col("w.record.exchange").alias("exchange"))
+    copied_records = valid.join(cutoff, "trade_date").where(F.col("fetch_day") <= F.col("last_copy_day"))
+    from_records = merge.newest_records(copied_records)
     from_raw = raw0.join(cutoff.select(F.col("trade_date").alias("date")), "date", "left_semi") \
         .join(from_records.select(*STOCK_PRICE_KEYS), list(STOCK_PRICE_KEYS), "left_anti")
     copied = merge.as_stock_price(from_records).unionByName(merge.as_stock_price(from_raw)).checkpoint()

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closingbell.operators import merge, pricing, profiles, rates, runs
+from closingbell.operators import history, merge, pricing, profiles, rates, runs
 from closingbell.sources import extract, feeds
 from closingbell.sources.tables import read_table
 
@@ -72,6 +72,10 @@ def price_on_date(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAU
     return pricing.latest_converted(_converted(spark, folder), as_of=as_of)
 
 
+def sort_date_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.sort_date_symbol(_converted(spark, folder).checkpoint())
+
+
 # -- profiles ---------------------------------------------------------------------
 
 def _converted_keys(spark, folder):
@@ -116,10 +120,6 @@ def validate_rate_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- landed feeds -------------------------------------------------------------------
 
-def parse_fx_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.parse_fx_responses(read_table(spark, folder, "fx_responses"))
-
-
 def normalize_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.normalize_fx_rates(read_table(spark, folder, "fx_responses"))
 
@@ -166,6 +166,18 @@ def approx_symbols_per_exchange(spark: SparkSession, folder: str) -> DataFrame:
     return merge.approx_symbols_per_exchange(_records(spark, folder))
 
 
+def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_revisions(_records(spark, folder))
+
+
+def monthly_growth_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_growth(_records(spark, folder), _rates(spark, folder))
+
+
+def price_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return history.missing_sessions(_prices(spark, folder))
+
+
 def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     winners = merge.batch_winners(_records(spark, folder))
     return merge.price_corrections(winners, _prices(spark, folder))

@@ -17,17 +17,13 @@ from closingbell.schemas import STOCK_PRICE_KEYS
 from closingbell.session import fresh_dir
 from closingbell.sinks import load
 from closingbell.sinks.store import TableStore
-from closingbell.sources import extract
+from closingbell.sources import extract, feeds, rest
 from closingbell.sources.tables import read_table, table_path
 
 
 def store_over(spark: SparkSession, folder: str, names=()) -> TableStore:
     """A new store whose named tables start from those of `folder`, uncopied."""
-    store = jobs.open_store(spark, fresh_dir(spark, "market"))
-    with store.together():
-        for name in names:
-            store.attach(name, table_path(folder, name))
-    return store
+    return jobs.open_store(spark, fresh_dir(spark, "market"), {name: table_path(folder, name) for name in names})
 
 
 def prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +53,13 @@ def quarantine_price_records(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quarantine_price_records(store_over(spark, folder), read_table(spark, folder, "eod_records"))
 
 
+def parse_fx_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed fields of all rate responses that are JSON; the others are set aside."""
+    responses = read_table(spark, folder, "fx_responses")
+    load.keep_rejects(store_over(spark, folder), "fx_response_unparseable", feeds.unparseable_responses(responses), ["response_id"])
+    return feeds.parse_fx_responses(responses)
+
+
 def ingest_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     store = store_over(spark, folder, [jobs.RAW_RATES])
     jobs.ingest_fx_rates(store, read_table(spark, folder, "fx_responses"))
@@ -75,6 +78,24 @@ def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "eod_responses"))
 
 
+def source_rest_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Send all feed requests and land the replies, here those recorded with them."""
+    return rest.land_replies(store_over(spark, folder), jobs.LANDED, read_table(spark, folder, "feed_requests"),
+                             rest.recorded_reply, pause=0).drop("landing")
+
+
+def fetch_and_publish_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """From feed requests, with their recorded replies, to published closes."""
+    store = store_over(spark, folder, [jobs.RAW_RATES, jobs.RAW_PRICES])
+    return jobs.fetch_and_publish_closes(store, read_table(spark, folder, "feed_requests"), rest.recorded_reply, pause=0)
+
+
+def backfill_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes recovered by fetching missing rates, from recorded replies."""
+    store = store_over(spark, folder, [jobs.RAW_RATES, jobs.RAW_PRICES])
+    return jobs.backfill_fx_rates(store, read_table(spark, folder, "feed_requests"), rest.recorded_reply, pause=0)
+
+
 def upsert_price_batches(spark: SparkSession, folder: str) -> DataFrame:
     store = store_over(spark, folder, [jobs.RAW_PRICES])
     return jobs.upsert_price_batches(store, read_table(spark, folder, "eod_records"))

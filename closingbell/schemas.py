@@ -87,17 +87,18 @@ EOD_ENVELOPE_JSON = T.StructType([
     ])),
 ])
 
+# Text fields are read as variants, which keep apart "123" and 123.
 FX_BODY_JSON = T.StructType([
     T.StructField("success", T.BooleanType()),
     T.StructField("timestamp", T.LongType()),
     T.StructField("historical", T.BooleanType()),
-    T.StructField("base", T.StringType()),
-    T.StructField("date", T.StringType()),
+    T.StructField("base", T.VariantType()),
+    T.StructField("date", T.VariantType()),
     T.StructField("rates", T.StructType(
         [T.StructField(c, T.DoubleType()) for c in QUOTED_CURRENCIES])),
     T.StructField("error", T.StructType([
         T.StructField("code", T.LongType()),
-        T.StructField("type", T.StringType()),
+        T.StructField("type", T.VariantType()),
         T.StructField("info", T.StringType()),
     ])),
 ])

@@ -2,7 +2,7 @@
 
 Key checks run before anything is written, so a rejected batch leaves the
 target unchanged. Upserts of month-laid-out tables read and rewrite only the
-months the batch touches.
+months the batch touches, and hold the table for that time.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closingbell.functions.dates import month_of
 from closingbell.operators.merge import (
-    KeyCheckError, KeyConflictError, check_batch_keys, key_changes, upsert_rows,
+    KeyCheckError, check_batch_keys, key_changes, upsert_rows,
 )
 from closingbell.sinks.store import TableStore
 
@@ -24,16 +23,6 @@ class LoadError(ValueError):
     """A load was asked for an unknown method or a frame that does not fit."""
 
 
-def _touched_months(store: TableStore, name: str, batch: DataFrame) -> list[str] | None:
-    """Months of the batch's rows, or None for a table without month layout."""
-    if name not in store.month_layout:
-        return None
-    # One value per calendar month: a set bounded by the calendar.
-    col = store.month_layout[name]
-    return sorted(r[0] for r in batch.select(month_of(F.col(col))).distinct().collect()
-                  if r[0] is not None)
-
-
 def merge_rows(store: TableStore, name: str, batch: DataFrame, keys, deletes: DataFrame | None = None,
                count_changes: bool = False) -> dict:
     """Upsert `batch` into table `name` and drop the keys in `deletes`.
@@ -44,31 +33,28 @@ def merge_rows(store: TableStore, name: str, batch: DataFrame, keys, deletes: Da
     """
     keys = list(keys)
     check_batch_keys(batch, keys)
-    if not store.exists(name):
-        store.replace(name, batch)
-        n = batch.count() if count_changes else None
-        return {"keys_inserted": n, "keys_updated": 0 if count_changes else None}
-    target_cols = store.schema(name).fieldNames()
-    batch = batch.select(*target_cols)
-    touched = batch if deletes is None else batch.select(*keys).unionByName(deletes.select(*keys))
-    months = _touched_months(store, name, touched)
-    if months == []:
-        return {"keys_inserted": 0, "keys_updated": 0}
-    scope = store.read(name, months)
-    stats = {"keys_inserted": None, "keys_updated": None}
-    if count_changes:
-        flagged = key_changes(batch.select(*keys), scope, keys)
-        row = flagged.agg(F.count(F.when(~F.col("present"), 1)).alias("i"),
-                          F.count(F.when(F.col("present"), 1)).alias("u")).first()
-        stats = {"keys_inserted": row["i"], "keys_updated": row["u"]}
-    content = upsert_rows(scope, batch, keys)
-    if deletes is not None:
-        content = content.join(deletes.select(*keys), keys, "left_anti")
-    if months is None:
-        store.replace(name, content)
-    else:
+    with store.writing(name):
+        if not store.exists(name):
+            store.replace(name, batch)
+            n = batch.count() if count_changes else None
+            return {"keys_inserted": n, "keys_updated": 0 if count_changes else None}
+        batch = batch.select(*store.schema(name).fieldNames())
+        touched = batch if deletes is None else batch.select(*keys).unionByName(deletes.select(*keys))
+        months = store.months_in(name, touched)
+        if not months:
+            return {"keys_inserted": 0, "keys_updated": 0}
+        scope = store.read(name, months if name in store.month_layout else None)
+        stats = {"keys_inserted": None, "keys_updated": None}
+        if count_changes:
+            flagged = key_changes(batch.select(*keys), scope, keys)
+            row = flagged.agg(F.count(F.when(~F.col("present"), 1)).alias("i"),
+                              F.count(F.when(F.col("present"), 1)).alias("u")).first()
+            stats = {"keys_inserted": row["i"], "keys_updated": row["u"]}
+        content = upsert_rows(scope, batch, keys)
+        if deletes is not None:
+            content = content.join(deletes.select(*keys), keys, "left_anti")
         store.replace_months(name, content, months)
-    return stats
+        return stats
 
 
 def upsert(store: TableStore, name: str, batch: DataFrame, keys, count_changes: bool = False) -> dict:
@@ -81,31 +67,28 @@ def merge_newer(store: TableStore, table: str, versions_table: str, winners: Dat
     """Upsert the winners whose version is newer than the one stored for their
     key in `versions_table`, so that late versions never replace newer ones.
 
-    A winner of the stored version that holds other values than the table is
-    an error: one batch, landed in parts, reports its key two ways. The table
-    and its versions change together.
+    The versions are written last. A run stopped before that finds its winners
+    newer again and stores the same rows.
     """
     keys, version_cols = list(keys), list(version_cols)
-    cand = winners.select(*keys, *version_cols, *value_cols)
-    if store.exists(versions_table):
-        months = _touched_months(store, table, cand)
-        if months == []:
-            return
-        stored = store.read(versions_table, months if versions_table in store.month_layout else None).select(*keys, F.struct(*version_cols).alias("stored_version"))
-        cand = cand.join(stored, keys, "left").checkpoint()
-        values = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in value_cols])
-        again = cand.where(F.struct(*version_cols) == F.col("stored_version")).select(*keys, values.alias("new"))
-        old = store.read(table, months).select(*keys, values.alias("old"))
-        clash = again.join(old, keys).where("new != old").select(*keys).limit(5).collect()
-        if clash:
-            raise KeyConflictError(f"a batch holds different records for the same key: {[tuple(r) for r in clash]}")
-        cand = cand.where(F.col("stored_version").isNull() | (F.struct(*version_cols) > F.col("stored_version"))) \
-            .drop("stored_version")
-    newer = cand.checkpoint()
-    if newer.limit(1).count():
-        with store.together():
-            upsert(store, table, newer.select(*keys, *value_cols), keys)
-            upsert(store, versions_table, newer.select(*keys, *version_cols), keys)
+    newer = winners.select(*keys, *version_cols, *value_cols)
+    with store.writing(versions_table):
+        if store.exists(versions_table):
+            months = store.months_in(versions_table, newer)
+            stored = store.read(versions_table, months if versions_table in store.month_layout else None)
+            newer = newer.join(stored.select(*keys, F.struct(*version_cols).alias("stored_version")), keys, "left") \
+                .where(F.col("stored_version").isNull() | (F.struct(*version_cols) > F.col("stored_version"))) \
+                .drop("stored_version")
+        newer = newer.checkpoint()
+        months = store.months_in(table, newer) if newer.limit(1).count() else []
+        # The winners have one row for each key, so their keys need no check.
+        for name, columns in ((table, value_cols), (versions_table, version_cols)) if months else ():
+            with store.writing(name):
+                rows = newer.select(*keys, *columns)
+                if store.exists(name):
+                    held = store.read(name, months if name in store.month_layout else None)
+                    rows = upsert_rows(held, rows.select(*held.columns), keys)
+                store.replace_months(name, rows, months)
 
 
 def keep_rejects(store: TableStore, name: str, rejects: DataFrame, known_by) -> DataFrame:
@@ -128,15 +111,16 @@ def insert(store: TableStore, name: str, batch: DataFrame, keys) -> None:
     the whole batch before anything is written."""
     keys = list(keys)
     check_batch_keys(batch, keys)
-    if store.exists(name):
-        batch = batch.select(*store.schema(name).fieldNames())
-        months = _touched_months(store, name, batch)
-        if months == []:
-            return
-        clash = batch.select(*keys).join(store.read(name, months).select(*keys), keys, "left_semi")
-        if clash.limit(1).count():
-            raise KeyCheckError(f"batch keys already present in {name}")
-    store.append(name, batch)
+    with store.writing(name):
+        if store.exists(name):
+            batch = batch.select(*store.schema(name).fieldNames())
+            months = store.months_in(name, batch)
+            if not months:
+                return
+            held = store.read(name, months if name in store.month_layout else None)
+            if batch.select(*keys).join(held.select(*keys), keys, "left_semi").limit(1).count():
+                raise KeyCheckError(f"batch keys already present in {name}")
+        store.append(name, batch)
 
 
 def overwrite(store: TableStore, name: str, df: DataFrame) -> None:
@@ -180,7 +164,7 @@ def create_like(store: TableStore, target: str, schema: T.StructType) -> bool:
     it is."""
     if store.exists(target):
         return False
-    store.create_empty(target, schema)
+    store.replace(target, store.spark.createDataFrame([], schema))
     return True
 
 

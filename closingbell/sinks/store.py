@@ -1,23 +1,22 @@
-"""Keyed Parquet tables under one root folder, replaced only by complete writes.
-
-Every write makes a new folder `<root>/<table>/<token>` and moves or changes
-no other. What a table consists of stands in the newest catalog file,
-`<root>/_catalog/<number>.json`: a write takes effect when the next catalog
-file appears, for all tables of a `together` block at once. So a reader sees
-the state before or after, and a job stopped half-way leaves the state before.
-
-Tables with a month layout are written in a folder for each month of their date
-column, and an upsert writes only the months it touches. A table may start from
-a Parquet folder outside the store, its base, which is read and never
-written; months written later take the place of the base's rows.
+"""Keyed Parquet tables under one root folder, written by Spark.
+
+A table is a folder with a partition for each month of its date column, or with
+one partition for all rows. Spark writes new partitions aside and puts them in
+place of the old ones when the whole write has succeeded; other partitions stay.
+
+A table may start from a Parquet folder outside the store, its base, which is read
+and never written; a month that the store holds takes the place of the base's.
+
+One job at a time may write a table. Where a job writes several tables, a run that
+was stopped between them is made good by running it again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from contextlib import contextmanager
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,104 +24,87 @@ from pyspark.sql import types as T
 from closingbell.functions.dates import month_of
 
 MONTH = "month"
+ALL = "all"
 
 
-class CommitError(RuntimeError):
-    """Another job changed the store's tables during this one's write."""
+class TableBusyError(RuntimeError):
+    """Another job is writing the table."""
 
 
 class TableStore:
     """A folder of keyed tables. `month_layout` maps a table name to the date
-    column its month folders derive from."""
+    column its months derive from, `bases` to the folder it starts from.
+    `take_over` lets a job write tables whose last writer was killed."""
 
-    def __init__(self, spark: SparkSession, root: str, month_layout: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, month_layout: dict | None = None,
+                 bases: dict | None = None, take_over: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.month_layout = dict(month_layout or {})
-        self._open_block: dict | None = None
-        self._written: list[str] = []
-
-    # -- file system helpers -------------------------------------------------
-    def _path(self, path: str):
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
-
-    def _children(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-
-    # -- catalog -----------------------------------------------------------------
-    def _catalog(self) -> tuple[int, dict]:
-        """Number and tables of the newest catalog file."""
-        files = [c for c in self._children(f"{self.root}/_catalog") if c.endswith(".json")]
-        if not files:
-            return 0, {}
-        fs, p = self._path(f"{self.root}/_catalog/{files[-1]}")
-        stream = fs.open(p)
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return int(files[-1].removesuffix(".json")), json.loads(text)
+        self.bases = {name: path for name, path in (bases or {}).items() if self._file(path)[0].exists(self._file(path)[1])}
+        self.take_over = take_over
+        self._held: set[str] = set()
+        self._schemas: dict[str, T.StructType] = {}
 
-    def _publish(self, number: int, tables: dict) -> None:
-        fs, final = self._path(f"{self.root}/_catalog/{number:010d}.json")
-        _, draft = self._path(f"{self.root}/_catalog/{uuid.uuid4().hex}.draft")
-        out = fs.create(draft, False)
-        try:
-            out.write(bytearray(json.dumps(tables).encode("utf-8")))
-        finally:
-            out.close()
-        if fs.exists(final) or not fs.rename(draft, final):
-            raise CommitError(f"the tables under {self.root} were changed by another job")
+    def _file(self, path: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
 
-    def _tables(self) -> dict:
-        return self._catalog()[1] if self._open_block is None else self._open_block
+    def months(self, name: str) -> list[str]:
+        """The months of a table that the store itself holds."""
+        fs, folder = self._file(f"{self.root}/{name}")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(n.removeprefix(f"{MONTH}=") for n in names if n.startswith(f"{MONTH}="))
 
     @contextmanager
-    def together(self):
-        """Publish all writes of the block at once, or none when it fails.
-        Reads inside the block see its writes."""
-        if self._open_block is not None:  # part of a larger block
+    def writing(self, name: str):
+        """Keep other jobs from writing a table, from the first read that a
+        write depends on to its end."""
+        if name in self._held:
             yield
             return
-        number, tables = self._catalog()
-        self._open_block = tables
+        fs, mark = self._file(f"{self.root}/_writers/{name}")
+        try:
+            fs.create(mark, self.take_over).close()
+        except Py4JJavaError as exc:
+            raise TableBusyError(f"another job writes {name}; if it was killed, open the store with take_over") from exc
+        self._held.add(name)
         try:
             yield
         finally:
-            self._open_block = None
-        self._publish(number + 1, tables)
+            self._held.remove(name)
+            fs.delete(mark, False)
 
     # -- reading -------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return name in self._tables()
+        return name in self.bases or bool(self.months(name))
 
     def schema(self, name: str) -> T.StructType:
-        return T.StructType.fromJson(self._tables()[name]["schema"])
+        if name not in self._schemas:
+            months = self.months(name)
+            path = f"{self.root}/{name}/{MONTH}={months[0]}" if months else self.bases[name]
+            self._schemas[name] = self.spark.read.parquet(path).schema
+        return self._schemas[name]
 
     def read(self, name: str, months: list[str] | None = None, from_month: str | None = None) -> DataFrame:
         """Current rows of a table, or only those of the given months.
 
-        `from_month` leaves out folders of earlier months; the base may still
+        `from_month` leaves out partitions of earlier months; the base may still
         give earlier rows, which the caller's own filter on the date removes.
         """
-        table, schema = self._tables()[name], self.schema(name)
-        reader = self.spark.read.schema(schema)
-        folders = [path for month, path in table["parts"]
-                   if (months is None or month in months) and (not from_month or month >= from_month)]
-        rows = reader.parquet(*folders) if folders else None
-        if table["base"]:
-            base = self._base_rows(name, reader.parquet(table["base"]), table["replaced"], months)
-            rows = base if rows is None else base.unionByName(rows)
-        return self.spark.createDataFrame([], schema) if rows is None else rows
+        reader, held = self.spark.read.schema(self.schema(name)), self.months(name)
+        wanted = [m for m in held if m == ALL or (months is None or m in months) and (not from_month or m >= from_month)]
+        frames = []
+        if wanted:
+            rows = reader.parquet(*[f"{self.root}/{name}/{MONTH}={m}" for m in wanted])
+            # Without the rows that only hold a partition, see replace_months.
+            frames.append(rows.where(reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNotNull() for c in rows.columns])))
+        if name in self.bases and (name in self.month_layout or not held):
+            frames.append(self._base_rows(name, reader.parquet(self.bases[name]), held, months))
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], self.schema(name))
 
     def _base_rows(self, name: str, base: DataFrame, replaced: list[str], months: list[str] | None) -> DataFrame:
-        if months is not None:
+        if months:
             day = F.col(self.month_layout[name])
             first, last = (F.lit(f"{m}-01").cast("date") for m in (min(months), max(months)))
             # The plain range reaches the scan and skips row groups.
@@ -133,72 +115,51 @@ class TableStore:
         return base
 
     # -- writing -------------------------------------------------------------------
-    def attach(self, name: str, path: str) -> bool:
-        """Let a table start from the Parquet data at `path`, without copying.
-        Returns False, and makes no table, when nothing is there."""
-        if not self._exists(path):
-            return False
-        with self.together():
-            self._tables()[name] = {"schema": self.spark.read.parquet(path).schema.jsonValue(),
-                                    "base": path, "replaced": [], "parts": []}
-        return True
-
-    def _write(self, name: str, df: DataFrame) -> list[tuple[str, str]]:
-        """Write rows to a new folder; returns its parts as (month, folder)."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:16]}"
-        self._written.append(folder)
+    def months_in(self, name: str, rows: DataFrame) -> list[str]:
+        """The partitions of table `name` that `rows` belong to, a set bounded by
+        the calendar."""
         if name not in self.month_layout:
-            df.write.mode("error").parquet(folder)
-            return [("", folder)]
-        # REBALANCE groups rows by month, and adaptive execution splits a
-        # month larger than the advisory partition size over several tasks
-        # (and merges small ones), so no month funnels into one task and
-        # each task writes few files.
-        df.withColumn(MONTH, month_of(F.col(self.month_layout[name]))).hint("rebalance", MONTH) \
-            .sortWithinPartitions(MONTH).write.mode("error").partitionBy(MONTH).parquet(folder)
-        prefix = f"{MONTH}="
-        return [(c.removeprefix(prefix), f"{folder}/{c}") for c in self._children(folder) if c.startswith(prefix)]
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace schema and rows of a table with `df`, creating it if absent.
-        `df` may read the table itself."""
-        parts = self._write(name, df)
-        with self.together():
-            self._tables()[name] = {"schema": df.schema.jsonValue(), "base": None, "replaced": [], "parts": parts}
-
-    def replace_months(self, name: str, df: DataFrame, months: list[str]) -> None:
-        """Replace the listed months of a month-laid-out table with the rows of
-        `df`, which must hold the complete new content of exactly those months.
-        Other months are not touched."""
-        if name not in self.month_layout:
-            raise ValueError(f"table {name} has no month layout")
-        parts = self._write(name, df)
-        with self.together():
-            old = self._tables()[name]
-            self._tables()[name] = old | {
-                "replaced": sorted({*old["replaced"], *months}) if old["base"] else [],
-                "parts": [p for p in old["parts"] if p[0] not in months] + parts}
-
-    def create_empty(self, name: str, schema: T.StructType) -> None:
-        self.replace(name, self.spark.createDataFrame([], schema))
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows in a new folder, creating the table if absent."""
-        if not self.exists(name):
-            self.replace(name, df)
-            return
-        parts = self._write(name, df)
-        with self.together():
-            old = self._tables()[name]
-            self._tables()[name] = old | {"parts": old["parts"] + parts}
-
-    def remove_superseded(self) -> int:
-        """Delete the folders that this object wrote and no table uses any
-        more; returns their number. Frames read before may need them."""
-        used = {path for table in self._tables().values() for _, path in table["parts"]}
-        unused = [w for w in self._written if not any(u == w or u.startswith(f"{w}/") for u in used)]
-        for folder in unused:
-            fs, p = self._path(folder)
-            fs.delete(p, True)
-            self._written.remove(folder)
-        return len(unused)
+            return [ALL]
+        months = rows.select(month_of(F.col(self.month_layout[name]))).distinct().collect()
+        return sorted(r[0] for r in months if r[0] is not None)
+
+    def _laid_out(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, month_of(F.col(self.month_layout[name])) if name in self.month_layout else F.lit(ALL))
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        # Rebalancing groups rows by month, and adaptive execution splits a large
+        # month over several tasks and merges small ones.
+        rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH).write.mode(mode) \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{self.root}/{name}")
+
+    def replace_months(self, name: str, rows: DataFrame, months: list[str]) -> None:
+        """Put `rows`, which may read the table itself, in place of the given
+        months. They must hold the complete new content of these months.
+
+        Spark replaces only partitions that get a row. So each month gets one of
+        nulls, which reading leaves out, and a month may lose all its rows.
+        """
+        kept = self.spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in months or [ALL]])).alias(MONTH))
+        with self.writing(name):
+            self._write(name, self._laid_out(name, rows).unionByName(kept, allowMissingColumns=True), "overwrite")
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace schema and rows of a table, creating it if absent. `rows` may
+        read the table itself."""
+        with self.writing(name):
+            months = set(self.months(name))
+            if name in self.bases:
+                months |= set(self.months_in(name, self.spark.read.parquet(self.bases[name])))
+            self.replace_months(name, rows, sorted(months))
+            self._schemas.pop(name, None)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, creating the table if absent."""
+        with self.writing(name):
+            if name in self.bases:  # months that the store takes over need the base's rows too
+                months = self.months_in(name, rows)
+                self.replace_months(name, self.read(name, months if name in self.month_layout else None).unionByName(rows), months)
+            elif self.exists(name):
+                self._write(name, self._laid_out(name, rows), "append")
+            else:
+                self.replace(name, rows)

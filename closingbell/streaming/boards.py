@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.plans import jobs
 from closingbell.plans.tasks import store_over
+from closingbell.schemas import PRICES_IN_CURRENCIES
 from closingbell.session import fresh_dir
 from closingbell.sources.tables import read_table
 from closingbell.streaming import ingest
@@ -37,16 +38,28 @@ def stream_ingest_eod_prices(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(jobs.RAW_PRICES)
 
 
+def _live_closes(spark: SparkSession, store) -> DataFrame:
+    if store.exists("live_prices_in_currencies"):
+        return store.read("live_prices_in_currencies")
+    return spark.createDataFrame([], PRICES_IN_CURRENCIES)
+
+
 def stream_prices_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
     store = store_over(spark, folder)
     rates = read_table(spark, folder, "currency_exchange_rate")
     stream = ingest.stream_table(spark, folder, "eod_records")
     _run(ingest.start(stream, lambda df, name: ingest.converted_batch(store, df, name, rates),
                       fresh_dir(spark, "stream-live")))
-    if not store.exists("live_prices_in_currencies"):
-        from closingbell.operators.pricing import prices_in_currencies
-        return prices_in_currencies(read_table(spark, folder, "stock_price").limit(0), rates)
-    return store.read("live_prices_in_currencies")
+    return _live_closes(spark, store)
+
+
+def stream_prices_in_currencies_late_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Converted closes from price records and rate responses that arrive in any
+    order: each corrects what the other one led to before."""
+    store = store_over(spark, folder, [jobs.RAW_RATES])
+    stream = ingest.both_feeds(*[ingest.stream_table(spark, folder, name) for name in ("eod_records", "fx_responses")])
+    _run(ingest.start(stream, lambda df, name: ingest.corrected_batch(store, df, name), fresh_dir(spark, "stream-both")))
+    return _live_closes(spark, store)
 
 
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:

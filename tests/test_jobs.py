@@ -8,7 +8,8 @@ from closingbell.sources.tables import read_table
 
 
 def table_rows(df):
-    return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
+    rows = [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda row: [(v is None, v) for v in row])
 
 
 def test_resumed_ingest_equals_uninterrupted_run(spark, sf0001):
@@ -18,7 +19,7 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, sf0001):
     stopped = tasks.store_over(spark, sf0001, ["stock_price"])
     jobs.resume_price_ingest(stopped, records, stop_after=1)
     jobs.resume_price_ingest(stopped, records, stop_after=2)
-    resumed = jobs.open_store(spark, stopped.root)
+    resumed = jobs.open_store(spark, stopped.root, stopped.bases)
     assert table_rows(jobs.resume_price_ingest(resumed, records)) == expected
     assert expected == table_rows(jobs.upsert_price_batches(tasks.store_over(spark, sf0001, ["stock_price"]), records))
 
@@ -34,16 +35,23 @@ def test_late_polls_are_merged_and_never_win_over_newer_ones(spark, sf0001):
 
 
 def test_replay_matches_day_by_day_loop(spark, sf0001):
-    records = merge.valid_price_records(read_table(spark, sf0001, "eod_records")).drop("trade_date")
-    declarative = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price"])
-    got = table_rows(jobs.replay_daily_runs(declarative, records))
-    loop = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price"])
-    days = sorted(r[0] for r in records.select(F.to_date("fetched_at")).distinct().collect())
-    for day in days:
-        todays = records.where(F.to_date("fetched_at") == F.lit(day))
-        jobs.upsert_price_batches(loop, todays)
-        jobs.replicate(loop, "stock_price", "serving_stock_price", STOCK_PRICE_KEYS)
-    assert got == table_rows(loop.read("serving_stock_price"))
+    """The loop works on plain dictionaries, one merge and one copy for each day."""
+    records = merge.valid_price_records(read_table(spark, sf0001, "eod_records"))
+    store = tasks.store_over(spark, sf0001, ["stock_price", "serving_stock_price"])
+    raw, serving = ({(r.date, r.symbol): tuple(r) for r in store.read(t).collect()} for t in ("stock_price", "serving_stock_price"))
+    got = table_rows(jobs.replay_daily_runs(store, records.drop("trade_date")))
+    polls = {}
+    for r in records.collect():
+        polls.setdefault(r.fetched_at.date(), []).append(r)
+    clean = lambda v: None if v != v else v
+    for day in sorted(polls):
+        for r in sorted(polls[day], key=lambda r: (r.fetched_at, r.batch_id)):
+            raw[r.trade_date, r.symbol] = (r.trade_date, r.symbol, *map(clean, (r.open, r.high, r.low, r.close, r.volume)), r.exchange)
+        mark = max(date for date, _ in serving)
+        serving.update({key: row for key, row in raw.items() if key[0] > mark})
+    plain = [tuple("nan" if v != v else v for v in row) for row in serving.values()]
+    key = lambda row: row[:2]
+    assert sorted(got, key=key) == sorted(plain, key=key)
 
 
 def test_ingest_twice_changes_nothing(spark, sf0001):

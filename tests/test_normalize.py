@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from closingbell.sources import feeds
 
 T0 = dt.datetime(2024, 5, 25, 12, 0, 0)
@@ -92,3 +94,23 @@ def test_date_spine_counts_back_from_latest(spark):
     empty = feeds.latest_rate_date(fx_frame(spark, ["not json"]))
     assert empty.first().latest_date is None
     assert feeds.date_spine(empty, 6).count() == 0
+
+
+@pytest.mark.parametrize("field, value", [
+    ("success", '"true"'), ("timestamp", '"1"'), ("timestamp", "1.5"), ("historical", "0"), ("base", "123"), ("base", "true"),
+    ("date", "20250102"), ("date", "[]"), ("USD", '"1.25"'), ("CNY", "true"), ("INR", "{}"), ("AUD", '"NaN"'), ("type", "7")])
+def test_rate_field_of_another_json_type_is_null(spark, field, value):
+    good = {"success": "true", "timestamp": "1", "historical": "false", "base": '"EUR"', "date": '"2025-01-02"',
+            "USD": "1", "CNY": "8", "INR": "90.5", "AUD": "1.5", "type": '"made_up"'}
+
+    def parsed(values):
+        top = ", ".join(f'"{k}": {values[k]}' for k in ("success", "timestamp", "historical", "base", "date"))
+        rates = ", ".join(f'"{k}": {values[k]}' for k in ("USD", "CNY", "INR", "AUD"))
+        body = f'{{{top}, "rates": {{{rates}}}, "error": {{"type": {values["type"]}}}}}'
+        row = spark.createDataFrame([(1, None, 200, body)], "response_id long, fetched_at timestamp, http_status int, body string")
+        return feeds.parse_fx_responses(row).first().asDict()
+
+    column = {"type": "error_type"}.get(field, f"rate_{field.lower()}" if field.isupper() else field)
+    whole = parsed(good)
+    assert None not in [v for k, v in whole.items() if k != "fetched_at"]
+    assert parsed(good | {field: value}) == whole | {column: None}

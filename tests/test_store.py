@@ -9,6 +9,7 @@ from closingbell.schemas import STOCK_PRICE, STOCK_PRICE_KEYS
 from closingbell.session import fresh_dir
 from closingbell.sinks import load
 from closingbell.sinks.load import LoadError
+from closingbell.sinks.store import TableBusyError
 
 
 def prices(spark, rows):
@@ -87,36 +88,45 @@ def test_create_like_leaves_existing_table(spark, store):
     assert store.read("copy").count() == 1
 
 
-def test_writes_of_a_stopped_block_never_show(spark, store):
-    before = rows(store)
-    with pytest.raises(RuntimeError), store.together():
-        load.upsert(store, "stock_price", prices(spark, [("2025-02-09", "Z", 7.0, 7.0, "X")]), STOCK_PRICE_KEYS)
-        store.replace("other", prices(spark, []))
-        assert len(rows(store)) == 4
-        raise RuntimeError("made-up stop")
-    reopened = jobs.open_store(spark, store.root)
-    assert rows(reopened) == before and not reopened.exists("other")
-
-
 def test_base_is_read_and_only_changed_months_are_written(spark, store):
     base = fresh_dir(spark, "test-base")
     store.read("stock_price").write.parquet(base)
-    over = jobs.open_store(spark, fresh_dir(spark, "test-over"))
-    assert over.attach("stock_price", base) and not over.attach("missing", base + "-none")
-    assert not over.exists("missing") and not over._children(f"{over.root}/stock_price")
+    over = jobs.open_store(spark, fresh_dir(spark, "test-over"), {"stock_price": base, "missing": base + "-none"})
+    assert not over.exists("missing") and over.months("stock_price") == []
     load.upsert(over, "stock_price", prices(spark, [("2025-02-03", "A", 9.0, 9.0, "X")]), STOCK_PRICE_KEYS)
-    assert [month for month, _ in over._tables()["stock_price"]["parts"]] == ["2025-02"]
+    assert over.months("stock_price") == ["2025-02"]
     assert rows(over) == [("2025-01-02", "A", 1.0, 10.0, "XNAS"), ("2025-02-03", "A", 9.0, 9.0, "X"),
                           ("2025-02-04", "B", 3.0, 30.0, None)]
     load.insert(over, "stock_price", prices(spark, [("2025-01-03", "A", 1.5, 1.0, "X")]), STOCK_PRICE_KEYS)
     assert len(rows(over)) == 4 and spark.read.parquet(base).count() == 3
+    over.replace("stock_price", store.read("stock_price").where("symbol = 'B'"))
+    assert rows(over) == [("2025-02-04", "B", 3.0, 30.0, None)]
 
 
-def test_superseded_folders_are_removed_on_request(spark, store):
-    store.replace("stock_price", store.read("stock_price"))
-    before = rows(store)
-    assert store.remove_superseded() == 1 and store.remove_superseded() == 0
-    assert rows(store) == before
+def test_month_can_lose_all_its_rows(spark, store):
+    gone = store.read("stock_price", ["2025-02"]).select(*STOCK_PRICE_KEYS)
+    load.merge_rows(store, "stock_price", prices(spark, []), STOCK_PRICE_KEYS, deletes=gone)
+    assert rows(store) == [("2025-01-02", "A", 1.0, 10.0, "XNAS")]
+
+
+def test_second_writer_is_refused_and_loses_nothing(spark, store):
+    other = jobs.open_store(spark, store.root)
+    with store.writing("stock_price"):
+        with pytest.raises(TableBusyError):
+            load.upsert(other, "stock_price", prices(spark, [("2025-02-05", "B", 5.0, 5.0, "X")]), STOCK_PRICE_KEYS)
+        load.upsert(store, "stock_price", prices(spark, [("2025-02-05", "C", 5.0, 5.0, "X")]), STOCK_PRICE_KEYS)
+    load.upsert(other, "stock_price", prices(spark, [("2025-02-05", "B", 5.0, 5.0, "X")]), STOCK_PRICE_KEYS)
+    assert [r[1] for r in rows(store)] == ["A", "A", "B", "B", "C"]
+
+
+def test_table_of_a_killed_writer_can_be_taken_over(spark, store):
+    killed = store.writing("stock_price")
+    killed.__enter__()  # as left by a job that never came to its end
+    batch = prices(spark, [("2025-02-05", "C", 5.0, 5.0, "X")])
+    with pytest.raises(TableBusyError):
+        load.upsert(jobs.open_store(spark, store.root), "stock_price", batch, STOCK_PRICE_KEYS)
+    load.upsert(jobs.open_store(spark, store.root, take_over=True), "stock_price", batch, STOCK_PRICE_KEYS)
+    assert len(rows(store)) == 4
 
 
 def test_rejects_of_all_runs_are_kept_once(spark, store):
