@@ -26,7 +26,7 @@ def _symbol_stats(converted: DataFrame) -> DataFrame:
         aggs.append(F.count(col).alias(f"{col}_n"))
     aggs += [
         F.sum("volume").alias("total_volume"),
-        F.count_distinct("date").alias("total_days"),
+        F.count("date").alias("total_days"),  # (date, symbol) is unique
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     ]
@@ -59,8 +59,8 @@ def stock_profiles(converted: DataFrame) -> DataFrame:
 
 
 def distinct_days(converted_keys: DataFrame) -> DataFrame:
-    """Exact number of distinct dates per symbol."""
-    return converted_keys.groupBy("symbol").agg(F.count_distinct("date").alias("total_days"))
+    """Exact number of dates per symbol of a table with the key (date, symbol)."""
+    return converted_keys.groupBy("symbol").agg(F.count("date").alias("total_days"))
 
 
 def approx_distinct_days(converted_keys: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -118,11 +118,3 @@ def redact_run_log_secrets(events: DataFrame) -> DataFrame:
     """The run history with every access key in logs and config masked."""
     return events.withColumns({"logs": redact_secrets(F.col("logs")),
                                "config": redact_secrets(F.col("config"))})
-
-
-def run_status_board(events: DataFrame) -> DataFrame:
-    """Latest state of every run: fail, else success, else running."""
-    runs = per_run(events)
-    status = F.when(F.col("has_fail") == 1, F.lit(FAIL)) \
-        .when(F.col("has_success") == 1, F.lit(SUCCESS)).otherwise(F.lit("running"))
-    return runs.select("pipeline_name", "run_id", status.alias("status"), "last_event_at")
