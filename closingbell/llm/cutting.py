@@ -9,14 +9,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from closingbell.llm.frames import row_number, slices
+from closingbell.llm.frames import slices
 
 CUT_COLUMNS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def compressed(docs: DataFrame) -> DataFrame:
-    """row, doc_id and packed (the text's UTF-8 bytes, null as empty) of each
-    row of `docs`. Texts shuffle at about a third of their size that way."""
+    """row, doc_id and packed (the text's UTF-8 bytes, null as empty) of each row
+    of `docs` (row, doc_id, text). Texts shuffle at about a third of their size
+    that way."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
@@ -27,7 +28,7 @@ def compressed(docs: DataFrame) -> DataFrame:
                 names=["row", "doc_id", "packed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(row_number().alias("row"), "doc_id", "text").mapInArrow(
+    return docs.select("row", "doc_id", "text").mapInArrow(
         pack, f"row long, doc_id {kind}, packed binary")
 
 
@@ -43,29 +44,36 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def cut_documents(joined: DataFrame, repeated: Callable[[bytes, dict], np.ndarray]) -> DataFrame:
+def cut_documents(joined: DataFrame, repeated: Callable[[bytes, dict], np.ndarray], lot: int = 1 << 24) -> DataFrame:
     """`joined` (doc_id, packed, and more) with the bytes that `repeated` marks
-    taken out: doc_id, n_bytes, n_removed, n_spans (maximal runs) and kept."""
+    taken out: doc_id, n_bytes, n_removed, n_spans (maximal runs) and kept.
+
+    Results are handed on in lots of at most `lot` bytes of text; a longer text
+    comes alone."""
     names = [c for c in joined.columns if c not in ("doc_id", "packed")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                extras = batch.select(names).to_pylist()
-                out = []
-                for packed, extra in zip(batch.column("packed").to_pylist(), extras, strict=True):
-                    data = unpack(packed)
-                    gone = repeated(data, extra)
-                    if gone.any():
-                        runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                        out.append((len(data), int(gone.sum()), runs, np.frombuffer(data, np.uint8)[~gone].tobytes()))
-                    else:
-                        out.append((len(data), 0, 0, data))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *[pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)]],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for batch in batches:
+            out: list[tuple[int, int, int, bytes]] = []
+            start = total = 0
+            for i in range(batch.num_rows):
+                data = unpack(batch.column("packed")[i].as_py())
+                if out and total + len(data) > lot:
+                    yield lines(batch.slice(start, len(out)), out)
+                    out, start, total = [], i, 0
+                gone = repeated(data, {name: batch.column(name)[i].as_py() for name in names})
+                runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
+                kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if runs else data
+                out.append((len(data), int(gone.sum()), runs, kept))
+                total += len(data)
+            if out:
+                yield lines(batch.slice(start), out)
+
+    def lines(batch: pa.RecordBatch, out: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *[pa.array(part, kind) for part, kind in zip(zip(*out), kinds, strict=True)]],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = joined.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(cut, f"doc_id {kind}, {CUT_COLUMNS}")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.llm.chunking import chunk_ends
-from closingbell.llm.frames import free_name, row_number, saved, slices
+from closingbell.llm.frames import free_name, lasting, numbered, saved, slices
 from closingbell.llm.wordhash import text_bytes
 
 SHORTEST, BITS, LONGEST = 1024, 11, 16384
@@ -36,7 +36,8 @@ def normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def recipes(docs: DataFrame, seed: int) -> DataFrame:
-    """row, doc_id, text_sha256 and recipe (the chunks' digests in order)."""
+    """row, doc_id, text_sha256 and recipe (the chunks' digests in order) of
+    each row of `docs` (row, doc_id, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets, ends in normalized(batches):
@@ -50,7 +51,7 @@ def recipes(docs: DataFrame, seed: int) -> DataFrame:
                  pa.array(digests, pa.list_(pa.binary()))], names=["row", "doc_id", "text_sha256", "recipe"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(row_number().alias("row"), "doc_id", "text").mapInArrow(
+    return docs.select("row", "doc_id", "text").mapInArrow(
         read, f"row long, doc_id {kind}, text_sha256 string, recipe array<binary>")
 
 
@@ -81,8 +82,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     where the group has no other; of rows repeated with that doc_id, one.
     text_sha256 is that of the lower-cased text in UTF-8.
     """
+    docs = lasting(docs.select("doc_id", "text"))
     seed = next(s for s in count() if ambiguous_digests(docs, s).isEmpty())
-    texts = saved(recipes(docs, seed), "exact-recipes")
+    texts = saved(recipes(numbered(docs), seed), "exact-recipes")
     groups = texts.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
         F.coalesce(F.max_by("row", "doc_id"), F.max("row")).alias("keep_row"))
@@ -92,6 +94,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def exact_dedup(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, with all their columns; see `exact_groups`."""
+    docs = lasting(docs)
     row = free_name(docs, "exact_row")
     kept = exact_groups(docs).where("kept").select(F.col("row").alias(row))
-    return docs.withColumn(row, row_number()).join(kept, row, "left_semi").drop(row)
+    return numbered(docs, row).join(kept, row, "left_semi").drop(row)

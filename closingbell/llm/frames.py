@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.session import fresh_dir
@@ -35,13 +37,33 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def row_number() -> Column:
-    """A number for each row, the same in each scan of the same files.
+def lasting(docs: DataFrame) -> DataFrame:
+    """`docs` if it only reads Parquet files, filters them or picks columns, so
+    that each row keeps its place in a file; anything else is written first."""
+    plan = docs._jdf.queryExecution().analyzed().toString()
+    steps = {re.sub(r"\W*(\w*).*", r"\1", line) for line in plan.splitlines() if line.strip()}
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return saved(docs, "rows")
+    return docs if steps <= {"Project", "Filter", "Relation"} else saved(docs, "rows")
 
-    It tells repeated rows apart. The frame it is used on must give its rows
-    in the same order whenever it is read, as Parquet files do.
+
+def numbered(docs: DataFrame, row: str = "row") -> DataFrame:
+    """`docs` with a number for each row in the column `row`, by file and place.
+
+    It tells repeated rows apart and stays the same in each scan, however files
+    are dealt out to tasks. `docs` must come from `lasting`. What is broadcast
+    has a row for each file, as the list has that the driver reads them by.
     """
-    return F.monotonically_increasing_id()
+    place = docs.metadataColumn("_metadata")
+    path, at = free_name(docs, "row_path"), free_name(docs, "row_place")
+    file, number = free_name(docs, "file_path"), free_name(docs, "file_number")
+    paths = docs.select(place["file_path"].alias(file)).distinct()
+    files = saved(paths.select(file, F.row_number().over(Window.orderBy(file)).cast("long").alias(number)), "files")
+    placed = docs.select("*", place["file_path"].alias(path), place["row_index"].alias(at))
+    joined = placed.join(F.broadcast(files), F.col(path) == F.col(file))
+    return joined.withColumn(row, F.shiftleft(number, 40) + F.col(at)).drop(path, at, file, number)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",

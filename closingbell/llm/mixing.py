@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.frames import WORD, free_name, row_number, saved
+from closingbell.llm.frames import WORD, free_name, lasting, numbered, saved
 
 # Weights that sources take in turn, in the order of their names.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -115,8 +115,8 @@ def mix_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     count as separate documents. No rows in, no rows out. The same rows and
     seed give the same mix.
     """
-    sized = saved(docs.select(row_number().alias("row"), "doc_id", "source", n_words(F.col("text")).alias("size")),
-                  "mix-sizes")
+    texts = numbered(lasting(docs.select("doc_id", "source", "text")))
+    sized = saved(texts.select("row", "doc_id", "source", n_words(F.col("text")).alias("size")), "mix-sizes")
     return sample_copies(sized, source_targets(sized, weights, max_repeats), seed)
 
 
@@ -126,11 +126,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
     See `mix_counts` for nulls, empty texts and repeated rows.
     """
+    docs = lasting(docs)
     row = free_name(docs, "mix_row")
     copies = free_name(docs, "mix_copies")
     taken = (mix_counts(docs, weights, max_repeats, seed).where("copies > 0")
              .select(F.col("row").alias(row), F.expr("sequence(1, copies)").alias(copies)))
-    return (docs.withColumn(row, row_number()).join(taken, row)
+    return (numbered(docs, row).join(taken, row)
             .withColumn(copies, F.explode(copies)).select(*[docs_column(c) for c in docs.columns]))
 
 

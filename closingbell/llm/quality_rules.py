@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.llm.frames import row_number, saved
+from closingbell.llm.frames import saved
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -77,7 +77,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     runs of three found twice or more; and what else the rules look at.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    read = docs.select(row_number().alias("row"), "doc_id", text.alias("text")).select(
+    read = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text")).select(
         "*", F.array_remove(F.split("text", SPACES), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     counts = {

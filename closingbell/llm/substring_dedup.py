@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.chunking import least_ends
 from closingbell.llm.cutting import compressed, cut_documents
-from closingbell.llm.frames import row_number, slices
+from closingbell.llm.frames import lasting, numbered, slices
 from closingbell.llm.wordhash import text_bytes
 
 # Chunks end at the least of the hashes of so many bytes to either side, which
@@ -30,7 +30,8 @@ LEAST_RUN = 128
 
 
 def chunk_digests(docs: DataFrame) -> DataFrame:
-    """row and the 128-bit digest (high, low) of each different chunk of a text."""
+    """row and the 128-bit digest (high, low) of each different chunk of a
+    text of `docs` (row, text)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -47,7 +48,7 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
                 [pa.array(np.repeat(batch.column("row").to_numpy(), rows)), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
                 names=["row", "high", "low"])
 
-    return docs.select(row_number().alias("row"), "text").mapInArrow(read, "row long, high long, low long")
+    return docs.select("row", "text").mapInArrow(read, "row long, high long, low long")
 
 
 def repeated_chunks(data: bytes, extra: dict) -> np.ndarray:
@@ -79,6 +80,7 @@ def substring_dedup(docs: DataFrame) -> DataFrame:
     repeated rows the first one keeps its text. Texts without a repeated run
     of 128 bytes stay as they are.
     """
+    docs = numbered(lasting(docs.select("doc_id", "text")))
     chunks = chunk_digests(docs)
     firsts = (chunks.groupBy("high", "low").agg(F.min("row").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.cutting import compressed, covered, cut_documents, unpack
-from closingbell.llm.frames import row_number, saved, slices
+from closingbell.llm.frames import lasting, numbered, saved, slices
 from closingbell.llm.wordhash import mix, powers, text_bytes
 
 LENGTH = 200
@@ -98,7 +98,7 @@ def anchor_suffixes(docs: DataFrame) -> DataFrame:
                  pa.array(strings.at(at, lead_length).view(np.int64)), pa.array(rest.view(np.int64))],
                 names=["row", "place", "lead", "rest"])
 
-    return docs.select(row_number().alias("row"), "text").mapInArrow(read, "row long, place int, lead long, rest long")
+    return docs.select("row", "text").mapInArrow(read, "row long, place int, lead long, rest long")
 
 
 def compare_neighbours(suffixes: DataFrame, label: str) -> DataFrame:
@@ -194,6 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated rows of 200 bytes or more end up empty. Null counts as empty.
     Two different strings count as equal with a chance of 2**-64.
     """
+    docs = numbered(lasting(docs.select("doc_id", "text")))
     texts = compressed(docs)
     found = compare_neighbours(anchor_suffixes(docs), "anchors")
     strings = compare_neighbours(open_strings(texts, found), "strings")
