@@ -86,10 +86,15 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     seed = next(s for s in count() if ambiguous_digests(docs, s).isEmpty())
     texts = saved(recipes(numbered(docs), seed), "exact-recipes")
     groups = texts.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
-        F.coalesce(F.max_by("row", "doc_id"), F.max("row")).alias("keep_row"))
-    return texts.join(groups, "recipe").select(
-        "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
+        F.max("doc_id").alias("largest"), F.count("*").alias("n"),
+        F.coalesce(F.max_by("row", "doc_id"), F.max("row")).alias("keep_row")).where("n > 1")
+    # Stored, since Spark splits the rows of a large group over tasks only where
+    # the join doesn't share its stage with the grouping.
+    alone = F.col("n").isNull()
+    return texts.join(saved(groups, "exact-groups"), "recipe", "left").select(
+        "row", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("largest")).alias("keep_id"),
+        F.coalesce("n", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
 def exact_dedup(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.chunking import least_ends
 from closingbell.llm.cutting import compressed, cut_documents
-from closingbell.llm.frames import lasting, numbered, slices
+from closingbell.llm.frames import lasting, numbered, saved, slices
 from closingbell.llm.wordhash import text_bytes
 
 # Chunks end at the least of the hashes of so many bytes to either side, which
@@ -82,8 +82,9 @@ def substring_dedup(docs: DataFrame) -> DataFrame:
     """
     docs = numbered(lasting(docs.select("doc_id", "text")))
     chunks = chunk_digests(docs)
-    firsts = (chunks.groupBy("high", "low").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
+    # Stored, so that Spark may split a chunk that most texts have over tasks in the join.
+    firsts = saved(chunks.groupBy("high", "low").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "first-chunks")
     # xxHash gives bytes; longs only carry them through the shuffle.
     repeats = (chunks.join(firsts, ["high", "low"]).where("row != first")
                .groupBy("row").agg(F.collect_list(F.struct("high", "low")).alias("chunks")))
