@@ -6,7 +6,7 @@ row per run with a grouped aggregate, then to the level it reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SUCCESS, FAIL = "start", "success", "fail"
@@ -118,3 +118,35 @@ def redact_run_log_secrets(events: DataFrame) -> DataFrame:
     """The run history with every access key in logs and config masked."""
     return events.withColumns({"logs": redact_secrets(F.col("logs")),
                                "config": redact_secrets(F.col("config"))})
+
+
+def run_incidents(events: DataFrame) -> DataFrame:
+    """Stretches in which every finished run of a pipeline failed, with the last
+    success before, the first one after, and the different errors in between.
+
+    At equal times a failure counts as earlier than a success. Neighbouring
+    successes are looked up within a month, then among one row for each month,
+    so that no task holds the whole history of a busy pipeline.
+    """
+    ended = events.where(F.col("status").isin(SUCCESS, FAIL)).select(
+        "pipeline_name", "status", "timestamp", F.trunc("timestamp", "month").alias("month"),
+        F.when(F.col("status") == SUCCESS, F.col("timestamp")).alias("won_at"),
+        redact_secrets(_last_line(F.col("logs"))).alias("error"))
+    moment = F.unix_micros("timestamp")
+    same_month = Window.partitionBy("pipeline_name", "month")
+    near = ended.withColumns({
+        "before": F.max("won_at").over(same_month.orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)),
+        "after": F.min("won_at").over(same_month.orderBy(-moment).rangeBetween(Window.unboundedPreceding, 0)),
+    }).where(F.col("status") == FAIL)
+    months = Window.partitionBy("name").orderBy("of")
+    others = ended.groupBy(F.col("pipeline_name").alias("name"), F.col("month").alias("of")).agg(
+        F.min("won_at").alias("first"), F.max("won_at").alias("last")).select(
+        "name", "of",
+        F.last("last", True).over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.last("first", True).over(Window.partitionBy("name").orderBy(F.desc("of")).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("later"))
+    fails = near.join(others, F.col("pipeline_name").eqNullSafe(F.col("name")) & (F.col("month") == F.col("of")))
+    return fails.groupBy("pipeline_name", F.coalesce("before", "earlier").alias("last_success_at")).agg(
+        F.min("timestamp").alias("started_at"), F.min(F.coalesce("after", "later")).alias("resolved_at"),
+        F.count("*").alias("failures"), F.sort_array(F.collect_set("error")).alias("errors")).select(
+        "pipeline_name", "started_at", "last_success_at", "resolved_at", "failures", "errors")

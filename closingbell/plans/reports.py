@@ -244,3 +244,7 @@ def duplicate_run_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_success_per_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.last_success_per_job(_logs(spark, folder))
+
+
+def run_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_incidents(_logs(spark, folder))
