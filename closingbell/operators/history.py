@@ -1,5 +1,5 @@
-"""What prices did over time: versions of landed prices, growth over months, and
-the trading sessions that a symbol's prices lack."""
+"""What prices did over time: versions of landed prices, growth over months, worst
+falls, and the trading sessions that a symbol's prices lack."""
 
 from __future__ import annotations
 
@@ -64,6 +64,39 @@ def monthly_growth(records: DataFrame, rates: DataFrame) -> DataFrame:
         *[(F.col(f"end.{c}") / F.col(f"start.{c}") * factor).alias(c.replace("close", "growth")) for c in closes])
 
 
+# Values that differ by no more than this share are taken as equal.
+EQUAL = 1e-12
+
+
+def worst_falls(records: DataFrame, rates: DataFrame) -> DataFrame:
+    """The largest share of its value that a holding of each symbol lost between two
+    days, splits included, in each currency, and when that was made good.
+
+    Closes are multiplied by the splits up to their day before they are converted,
+    which needs no second join. A symbol has a row for each day at most, so its
+    windows stay small however many symbols there are.
+    """
+    so_far = Window.partitionBy("symbol").orderBy("date")
+    factor = F.when((F.col("split_factor") > 0) & ~F.isnan("split_factor"), F.col("split_factor")).otherwise(1.0)
+    held = merge.batch_winners(records, more=["split_factor"]).withColumn(
+        "close", F.col("close") * F.product(factor).over(so_far))
+    each = F.array(*[F.struct(F.lit(c).alias("currency"), F.col(f"close_{c.lower()}").alias("value")) for c in CURRENCIES])
+    values = pricing.convert_cross_rate(held, rates).select("symbol", "date", F.inline(each)).where("value IS NOT NULL")
+
+    own = Window.partitionBy("symbol", "currency")
+    falls = (values.withColumn("peak", F.max("value").over(own.orderBy("date")))
+             .withColumn("lost", 1 - F.col("value") / F.col("peak"))
+             .withColumn("fall", F.max("lost").over(own)).where(F.col("fall") > EQUAL)
+             .withColumn("low_date", F.min(F.when(F.col("lost") >= F.col("fall") * (1 - EQUAL), F.col("date"))).over(own))
+             .withColumn("high", F.max(F.when(F.col("date") == F.col("low_date"), F.col("peak"))).over(own)))
+    as_high = F.col("value") >= F.col("high") * (1 - EQUAL)
+    return falls.groupBy("symbol", "currency").agg(
+        F.max("fall").alias("fall"),
+        F.min(F.when(as_high & (F.col("date") < F.col("low_date")), F.col("date"))).alias("high_date"),
+        F.max("low_date").alias("low_date"),
+        F.min(F.when(as_high & (F.col("date") > F.col("low_date")), F.col("date"))).alias("recovered_on"))
+
+
 def missing_sessions(prices: DataFrame) -> DataFrame:
     """For each symbol the runs of its exchange's trading sessions without a row.
 

@@ -174,6 +174,10 @@ def monthly_growth_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_growth(_records(spark, folder), _rates(spark, folder))
 
 
+def worst_fall_in_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    return history.worst_falls(_records(spark, folder), _rates(spark, folder))
+
+
 def price_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return history.missing_sessions(_prices(spark, folder))
 
