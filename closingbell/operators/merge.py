@@ -89,12 +89,13 @@ def key_conflicts_in_batches(records: DataFrame) -> DataFrame:
         "batch_id", F.col("trade_date").alias("date"), "symbol", "versions")
 
 
-def newest_records(valid: DataFrame, order_by=BATCH_ORDER, more=()) -> DataFrame:
+def newest_records(valid: DataFrame, order_by=BATCH_ORDER, more=(), within=()) -> DataFrame:
     """The newest valid record per (date, symbol) in the raw price table's shape,
-    with the columns it is newest by and those named in `more`."""
+    with the columns it is newest by and those named in `more`. Columns named in
+    `within` divide the records; each part has winners of its own."""
     fields = [*order_by, *PRICE_VALUES, *more]
-    won = valid.groupBy(F.col("trade_date").alias("date"), "symbol").agg(F.max(F.struct(*fields)).alias("w"))
-    return won.select("date", "symbol", *[
+    won = valid.groupBy(F.col("trade_date").alias("date"), "symbol", *within).agg(F.max(F.struct(*fields)).alias("w"))
+    return won.select("date", "symbol", *within, *[
         (F.col(f"w.{c}") if c in order_by or c == "exchange" else nan_to_null(F.col(f"w.{c}"))).alias(c)
         for c in (*PRICE_VALUES, *more, *order_by)])
 

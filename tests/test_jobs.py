@@ -34,6 +34,21 @@ def test_late_polls_are_merged_and_never_win_over_newer_ones(spark, sf0001):
     assert table_rows(store.read("stock_price")) == table_rows(expected)
 
 
+def test_records_are_read_equally_often_for_any_number_of_months(spark, sf0001):
+    records = read_table(spark, sf0001, "eod_records")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert records.select(F.date_format("fetched_at", "yyyy-MM")).distinct().count() > 6
+    store = tasks.store_over(spark, sf0001, ["stock_price"])
+    jobs.resume_price_ingest(store, records.mapInArrow(count, records.schema))
+    assert read.value <= 6 * records.count()
+
+
 def test_replay_matches_day_by_day_loop(spark, sf0001):
     """The loop works on plain dictionaries, one merge and one copy for each day."""
     records = merge.valid_price_records(read_table(spark, sf0001, "eod_records"))
