@@ -30,13 +30,12 @@ SIMILARITY = 0.8
 PARTS, ORDERS = 8, 16
 # Bytes that tell whether two texts are worth comparing.
 SIGNS = 64
-# A sketch that more groups of similar texts have than this is widespread: it says
-# little about similarity, and other sketches take its place.
-MANY = 16
-# So many of them are replaced at most, the most widespread first.
-REPLACED = 1 << 20
-# So many texts with a common sketch are searched for pairs by one task at once.
-BLOCK = 1024
+# Word counts that tell apart texts which have a passage in common.
+BAG = 128
+# So many texts with a common sketch meet so many centres in one task at once.
+BLOCK = 4096
+# So many pairs of them are looked at in one step.
+STEP = 1 << 18
 # Pairs of one text are spread over this many groups, which each read it once.
 SPREAD = 8
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,81 +55,50 @@ def occurrences(runs: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return seen
 
 
-def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Marks the values that the sorted array `ordered` has."""
-    if not len(ordered):
-        return np.zeros(values.shape, bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
-class Sketches:
-    """All sketches of the texts that have words, as arrays of equal length: `owner`
-    (which of these texts), `value`, `first` and `second` (the runs it consists of).
+def sketches(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different sketches of the texts that have words, and for each such
+    text the number of sketches before it (one more entry than texts).
 
     A text's runs are dealt to PARTS parts by their hash, and each order of the
     hashes gives a sketch of each part. That takes the time of one sketch of
-    all runs. Runs in the sorted array `widespread` are taken only where a part
-    has no others, and sketches of two such runs are left out.
+    all runs.
     """
-
-    def __init__(self, words: np.ndarray, bounds: np.ndarray, widespread: np.ndarray):
-        runs, run_bounds = sequence_hashes(words, bounds, RUN)
-        counts = np.diff(run_bounds)
-        counts = counts[counts > 0]
-        text_of = np.repeat(np.arange(len(counts)), counts)
-        runs = mix(runs + occurrences(runs, text_of).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
-        part_of = text_of * PARTS + (runs >> np.uint64(40)).astype(np.int64) % PARTS
-        dealt = np.argsort(part_of, kind="stable")
-        runs, part_of = runs[dealt], part_of[dealt]
-        common = among(runs, widespread)
-        last = common.astype(np.uint64) << np.uint64(63)
-        starts = np.flatnonzero(np.append(True, part_of[1:] != part_of[:-1]))
-        sizes = np.diff(np.append(starts, len(runs)))
-        first, second = np.empty((2, len(starts), ORDERS), np.int64)
-        top = np.uint64(2**64 - 1)
-        for i, seed in enumerate(_SEEDS):
-            order = runs * seed
-            order ^= order >> np.uint64(29)
-            if len(widespread):
-                order = order >> np.uint64(1) | last
-            at = []
-            for _ in range(2):
-                least = np.minimum.reduceat(order, starts)
-                places = np.flatnonzero(order == np.repeat(least, sizes))
-                own = part_of[places]
-                places = places[np.append(True, own[1:] != own[:-1])]
-                at.append(places)
-                order[places] = top
-            # In text order; the only run of a part stands twice.
-            first[:, i], second[:, i] = np.minimum(*at), np.maximum(*at)
-        telling = ~(common[first] & common[second]).ravel()
-        self.texts = len(counts)
-        self.owner = np.repeat(part_of[starts] // PARTS, ORDERS)[telling]
-        self.first, self.second = runs[first].ravel()[telling], runs[second].ravel()[telling]
-        self.value = mix(self.first * np.uint64(3) + self.second)
-        self.replaced = np.zeros(len(counts), bool)  # the texts that have a widespread run
-        self.replaced[part_of[common] // PARTS] = True
-
-
-def sketches(words: np.ndarray, bounds: np.ndarray,
-             widespread: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
-    """The different sketches of the texts that have words, and for each such
-    text the number of sketches before it (one more entry than texts). Given
-    `widespread` runs, only texts that have one of them get sketches."""
-    found = Sketches(words, bounds, widespread)
-    owner, value = found.owner, found.value
-    if len(widespread):
-        owner, value = owner[found.replaced[owner]], value[found.replaced[owner]]
+    runs, run_bounds = sequence_hashes(words, bounds, RUN)
+    counts = np.diff(run_bounds)
+    counts = counts[counts > 0]
+    text_of = np.repeat(np.arange(len(counts)), counts)
+    runs = mix(runs + occurrences(runs, text_of).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    part_of = text_of * PARTS + (runs >> np.uint64(40)).astype(np.int64) % PARTS
+    dealt = np.argsort(part_of, kind="stable")
+    runs, part_of = runs[dealt], part_of[dealt]
+    starts = np.flatnonzero(np.append(True, part_of[1:] != part_of[:-1]))
+    sizes = np.diff(np.append(starts, len(runs)))
+    value = np.empty((len(starts), ORDERS), np.uint64)
+    top = np.uint64(2**64 - 1)
+    for i, seed in enumerate(_SEEDS):
+        order = runs * seed
+        order ^= order >> np.uint64(29)
+        at = []
+        for _ in range(2):
+            least = np.minimum.reduceat(order, starts)
+            places = np.flatnonzero(order == np.repeat(least, sizes))
+            own = part_of[places]
+            places = places[np.append(True, own[1:] != own[:-1])]
+            at.append(places)
+            order[places] = top
+        # In text order; the only run of a part stands twice.
+        value[:, i] = mix(runs[np.minimum(*at)] * np.uint64(3) + runs[np.maximum(*at)])
+    owner, value = np.repeat(part_of[starts] // PARTS, ORDERS), value.ravel()
     ranked = np.lexsort((value, owner))
     owner, value = owner[ranked], value[ranked]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    return value[new], np.searchsorted(owner[new], np.arange(found.texts + 1))
+    return value[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
 def sketch_table(docs: DataFrame) -> DataFrame:
     """row, doc_id, content (a digest of the words), n_words, signs (see
-    `fingerprints`) and sketches of each row."""
+    `fingerprints`), bag (see `word_bags`) and sketches of each row."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -146,12 +114,13 @@ def sketch_table(docs: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(content, pa.binary()),
-                 pa.array(counts, pa.int64()), pa.array([x.tobytes() for x in signs], pa.binary()), lists],
-                names=["row", "doc_id", "content", "n_words", "signs", "sketches"])
+                 pa.array(counts, pa.int64()), pa.array([x.tobytes() for x in signs], pa.binary()),
+                 pa.array([x.tobytes() for x in word_bags(words, bounds)], pa.binary()), lists],
+                names=["row", "doc_id", "content", "n_words", "signs", "bag", "sketches"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("row", "doc_id", "text").mapInArrow(
-        read, f"row long, doc_id {kind}, content binary, n_words long, signs binary, sketches array<long>")
+        read, f"row long, doc_id {kind}, content binary, n_words long, signs binary, bag binary, sketches array<long>")
 
 
 def fingerprints(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -169,6 +138,19 @@ def fingerprints(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_bags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many words of each text fall into each of BAG bins, 255 at most."""
+    counts = np.diff(bounds)
+    bins = np.repeat(np.arange(len(counts)) * BAG, counts) + (words % np.uint64(BAG)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=len(counts) * BAG), 255).astype(np.uint8).reshape(-1, BAG)
+
+
+def least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many edits the word bags in the rows of a and b call for at least:
+    each word that one text has more often than the other costs one."""
+    return np.maximum(a, b).sum(axis=1, dtype=np.int64) - np.minimum(a.sum(axis=1, dtype=np.int64), b.sum(axis=1, dtype=np.int64))
+
+
 def least_agreement(longer: np.ndarray, similarity: float) -> np.ndarray:
     """In how many signs similar texts agree at least, by the words of the longer.
 
@@ -297,81 +279,49 @@ def with_roots(shared: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFram
 
 def open_pairs(rooted: DataFrame, central: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of rows that share a sketch, are not connected yet and may be
-    similar by n_words and signs of `nodes`.
+    similar by n_words, signs and bag of `nodes`.
 
     A row is paired with the most central row of every other group of similar
-    texts that has its sketch. Widespread sketches are left out, see
-    `replaced_sketches`, so the pairs grow with the number of rows.
+    texts that has its sketch, however many there are. Where a passage in many
+    different texts gives them a common sketch, its rows and centres are dealt to
+    blocks, and each block of rows meets each block of centres in a task of its own.
     """
-    telling = central.groupBy("sketch").agg(F.count("*").alias("roots")).where(f"roots BETWEEN 2 AND {MANY}").select("sketch")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    here = rooted.join(telling, "sketch", "left_semi")
-    members = here.select("sketch", F.pmod(F.xxhash64("row"), blocks).alias("block"), "row", "root", F.lit(False).alias("target"))
-    # The few central rows go to each block of members.
+    several = central.groupBy("sketch").agg(F.count("*").alias("roots")).where("roots > 1")
+    here = rooted.join(several, "sketch").select(
+        "sketch", "row", "root", F.ceil(F.col("n") / BLOCK).alias("high"), F.ceil(F.col("roots") / BLOCK).alias("wide"))
+    place = F.xxhash64("row")
+    members = here.select("sketch", "row", "root", F.lit(False).alias("target"), F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("wide") - 1), lambda i: F.pmod(place, "high") * F.col("wide") + i)).alias("block"))
     targets = here.join(central.select("sketch", "row"), ["sketch", "row"], "left_semi").select(
-        "sketch", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "row", "root", F.lit(True).alias("target"))
-    placed = members.unionAll(targets).join(nodes.select("row", "n_words", "signs"), "row")
+        "sketch", "row", "root", F.lit(True).alias("target"), F.explode(F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("high") - 1), lambda i: i * F.col("wide") + F.pmod(place, "wide"))).alias("block"))
+    placed = members.unionAll(targets).join(nodes.select("row", "n_words", "signs", "bag"), "row")
     grouped = placed.repartition("sketch", "block").sortWithinPartitions("sketch", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, ["sketch", "block"]):
             row, root, n_words = (group.column(c).to_numpy() for c in ("row", "root", "n_words"))
             target = group.column("target").to_numpy(zero_copy_only=False)
-            signs = np.frombuffer(b"".join(group.column("signs").to_pylist()), np.uint8).reshape(-1, SIGNS)
-            left, right = np.flatnonzero(~target), np.flatnonzero(target)
-            longer = np.maximum(n_words[left][:, None], n_words[right])
-            shorter = np.minimum(n_words[left][:, None], n_words[right])
-            x, y = np.nonzero((root[left][:, None] != root[right]) & (shorter >= similarity * longer - 1e-6))
-            equal = (signs[left[x]] == signs[right[y]]).sum(axis=1)
-            likely = equal >= least_agreement(longer[x, y], similarity)
-            a, b = row[left[x[likely]]], row[right[y[likely]]]
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            signs, bags = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint8).reshape(len(row), -1)
+                           for c in ("signs", "bag"))
+            members, right = np.flatnonzero(~target), np.flatnonzero(target)
+            step = max(1, STEP // max(1, len(right)))
+            for at in range(0, len(members), step):
+                left = members[at:at + step]
+                longer = np.maximum(n_words[left][:, None], n_words[right])
+                shorter = np.minimum(n_words[left][:, None], n_words[right])
+                x, y = np.nonzero((root[left][:, None] != root[right]) & (shorter >= similarity * longer - 1e-6))
+                longer, x, y = longer[x, y], left[x], right[y]
+                likely = (signs[x] == signs[y]).sum(axis=1) >= least_agreement(longer, similarity)
+                longer, x, y = longer[likely], x[likely], y[likely]
+                likely = least_edits(bags[x], bags[y]) <= (1 - similarity) * longer + 1e-6
+                a, b = row[x[likely]], row[y[likely]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     return grouped.mapInArrow(search, "a long, b long").distinct()
 
 
-def widespread_runs(docs: DataFrame, central: DataFrame) -> np.ndarray:
-    """The runs that the most widespread sketches consist of, sorted.
-
-    Such sketches come from passages that many different texts share. Any text that
-    has a sketch tells its two runs, so one text is read for each sketch. At most
-    REPLACED sketches are looked at, which bounds what the driver holds.
-    """
-    many = central.groupBy("sketch").agg(F.count("*").alias("roots"), F.min("row").alias("row")).where(F.col("roots") > MANY)
-    found = many.orderBy(F.desc("roots"), "sketch").limit(REPLACED).select("sketch", "row").checkpoint()
-    widespread = np.sort(found.select("sketch").toArrow().column(0).to_numpy().view(np.uint64))
-    if not len(widespread):
-        return widespread
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches):
-            words, _, bounds = word_hashes(*text_bytes(texts))
-            own = Sketches(words, bounds, np.zeros(0, np.uint64))
-            hit = among(own.value, widespread)
-            runs = np.unique(np.concatenate([own.first[hit], own.second[hit]]))
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64))], names=["run"])
-
-    examples = docs.join(F.broadcast(found.select("row").distinct()), "row", "left_semi")
-    runs = examples.select("text").mapInArrow(read, "run long").distinct().toArrow()  # two for each sketch at most
-    return np.sort(runs.column(0).to_numpy().view(np.uint64))
-
-
-def replaced_sketches(docs: DataFrame, widespread: np.ndarray) -> DataFrame:
-    """row and sketch of the texts that have `widespread` runs, from their other runs."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
-            words, _, bounds = word_hashes(*text_bytes(texts))
-            if len(words):
-                found, before = sketches(words, bounds, widespread)
-                rows = batch.column("row").to_numpy()[np.diff(bounds) > 0]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(rows, np.diff(before))), pa.array(found.view(np.int64))], names=["row", "sketch"])
-
-    return docs.select("row", "text").mapInArrow(read, "row long, sketch long")
-
-
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of `docs` (doc_id, text) its group of similar texts: row,
     doc_id, keep_id, group_size, kept.
@@ -385,9 +335,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Texts that share a sketch are first compared with the most central of them,
     which connects most copies without looking at all pairs. Then each text is
     compared with the centre of every other group that has one of its sketches,
-    unless word numbers or signs show that they can't be similar. Where a passage
-    in many different texts gives them a common sketch, it is replaced by sketches
-    of what else these texts hold.
+    unless their words' numbers or signs show that they can't be similar.
     """
     docs = numbered(lasting(docs.select("doc_id", "text")))
     table = saved(sketch_table(docs), "sketches")
@@ -399,11 +347,6 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = connected_components(links)
     rooted, central = with_roots(shared, roots)
     pairs = open_pairs(rooted, central, nodes, similarity)
-    widespread = widespread_runs(docs, central)
-    if len(widespread):
-        others = replaced_sketches(docs, widespread).join(nodes.select("row"), "row", "left_semi")
-        rooted, central = with_roots(common_sketches(others), roots)
-        pairs = pairs.unionAll(open_pairs(rooted, central, nodes, similarity)).distinct()
     roots = connected_components(links.unionAll(verified_links(texts, saved(pairs, "pairs"), similarity)))
     classes = saved(copies.join(roots, "node", "left").select("content", F.coalesce("root", "node").alias("keep_row")),
                     "classes")

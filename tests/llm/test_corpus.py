@@ -118,6 +118,17 @@ def test_common_passage_adds_few_pairs_and_hides_no_copy(spark):
     assert many < 2.6 * few
 
 
+def test_copies_that_share_only_a_common_passage_are_found(spark):
+    """Most of each text is one form; the copies differ in most of what was filled in."""
+    form = prose(150)
+    texts = [f"{form} {prose(50)}" for _ in range(150)]
+    copies = [f"{form} {edited(text.split(' ', 150)[150], 35, f'changed{i}')}" for i, text in enumerate(texts[:10])]
+    frame = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string").repartition(2).checkpoint()
+    groups = {r.doc_id: r.keep_id for r in near_dedup.near_groups(frame).collect()}
+    assert all(groups[150 + i] == groups[i] for i in range(10))
+    assert len(set(groups.values())) == 150
+
+
 def test_texts_at_the_limit_share_a_sketch():
     chance = np.random.default_rng(3)
     texts = chance.integers(1, 2**63, (1000, 250)).astype(np.uint64)
