@@ -127,6 +127,7 @@ def test_copies_that_share_only_a_common_passage_are_found(spark):
     groups = {r.doc_id: r.keep_id for r in near_dedup.near_groups(frame).collect()}
     assert all(groups[150 + i] == groups[i] for i in range(10))
     assert len(set(groups.values())) == 150
+    assert sorted(r.doc_id for r in near_dedup.near_dedup(frame).collect()) == sorted(set(groups.values()))
 
 
 def test_texts_at_the_limit_share_a_sketch():
