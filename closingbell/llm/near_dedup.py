@@ -30,9 +30,10 @@ SIMILARITY = 0.8
 PARTS, ORDERS = 8, 16
 # Bytes that tell whether two texts are worth comparing.
 SIGNS = 64
-# Word counts that tell apart texts which have a passage in common.
-BAG = 128
-# So many texts with a common sketch meet so many centres in one task at once.
+# Bins of word counts, which tell apart texts that have a passage in common, and
+# the coarser ones that are compared first.
+BAG, COARSE = 4096, 128
+# So many texts with a common sketch meet so many others in one task at once.
 BLOCK = 4096
 # So many pairs of them are looked at in one step.
 STEP = 1 << 18
@@ -115,7 +116,7 @@ def sketch_table(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(content, pa.binary()),
                  pa.array(counts, pa.int64()), pa.array([x.tobytes() for x in signs], pa.binary()),
-                 pa.array([x.tobytes() for x in word_bags(words, bounds)], pa.binary()), lists],
+                 pa.array(word_bags(words, bounds), pa.binary()), lists],
                 names=["row", "doc_id", "content", "n_words", "signs", "bag", "sketches"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -138,17 +139,41 @@ def fingerprints(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_bags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many words of each text fall into each of BAG bins, 255 at most."""
-    counts = np.diff(bounds)
-    bins = np.repeat(np.arange(len(counts)) * BAG, counts) + (words % np.uint64(BAG)).astype(np.int64)
-    return np.minimum(np.bincount(bins, minlength=len(counts) * BAG), 255).astype(np.uint8).reshape(-1, BAG)
+def word_bags(words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """How many words of each text fall into each of BAG bins, 255 at most: the
+    numbers of the bins that have any, then their counts."""
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    places, counts = np.unique(text_of * BAG + (words % np.uint64(BAG)).astype(np.int64), return_counts=True)
+    bins, counts = (places % BAG).astype(np.uint16), np.minimum(counts, 255).astype(np.uint8)
+    starts = np.searchsorted(places, np.arange(len(bounds)) * BAG)
+    return [bins[a:b].tobytes() + counts[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
 
 
-def least_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many edits the word bags in the rows of a and b call for at least:
-    each word that one text has more often than the other costs one."""
-    return np.maximum(a, b).sum(axis=1, dtype=np.int64) - np.minimum(a.sum(axis=1, dtype=np.int64), b.sum(axis=1, dtype=np.int64))
+def open_bags(bags: list[bytes]) -> np.ndarray:
+    """A row of BAG counts for each result of `word_bags`."""
+    out = np.zeros((len(bags), BAG), np.uint8)
+    for counts, bag in zip(out, bags):
+        n = len(bag) // 3
+        counts[np.frombuffer(bag, np.uint16, n)] = np.frombuffer(bag, np.uint8, n, 2 * n)
+    return out
+
+
+def least_edits(bags: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many edits turn the texts a into b at least, by the rows of `bags` and
+    their sums: each word that one text has more often than the other costs one."""
+    return np.maximum(sizes[a], sizes[b]) - np.minimum(bags[a], bags[b]).sum(axis=1, dtype=np.int64)
+
+
+def common_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of the lesser counts of each row of a and each row of b."""
+    total = np.zeros((len(a), len(b)), np.float32)
+    for least in range(1, 256):
+        both = (a.max(axis=0) >= least) & (b.max(axis=0) >= least)
+        if not both.any():
+            break
+        a, b = a[:, both], b[:, both]
+        total += (a >= least).astype(np.float32) @ (b >= least).astype(np.float32).T
+    return total
 
 
 def least_agreement(longer: np.ndarray, similarity: float) -> np.ndarray:
@@ -249,16 +274,21 @@ def verified_links(texts: DataFrame, pairs: DataFrame, similarity: float) -> Dat
     return grouped.mapInArrow(compare, "a long, b long")
 
 
-def central_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each row b of `shared` (row, sketch, n, rank) with the most
-    central row a of each of its sketches.
+def central_rows(shared: DataFrame) -> DataFrame:
+    """The most central row of each sketch of `shared` (row, sketch, n, rank), as
+    top (rank, minus: its negative number).
 
     That is the row whose sketches are the most common ones, such as the text
     that many edited copies were made from.
     """
-    central = shared.groupBy("sketch").agg(F.max(F.struct("rank", (-F.col("row")).alias("minus"))).alias("top")).select(
-        "sketch", (-F.col("top.minus")).alias("a"))
-    return shared.join(central, "sketch").where("row != a").select("a", F.col("row").alias("b")).distinct()
+    return shared.groupBy("sketch").agg(F.max(F.struct("rank", (-F.col("row")).alias("minus"))).alias("top"))
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """A pair (a, b) of each row b of `shared` with the most central row a that
+    has one of its sketches."""
+    best = shared.join(central_rows(shared), "sketch").groupBy("row").agg(F.max("top").alias("top"))
+    return best.select((-F.col("top.minus")).alias("a"), F.col("row").alias("b")).where("a != b")
 
 
 def common_sketches(keys: DataFrame) -> DataFrame:
@@ -269,53 +299,90 @@ def common_sketches(keys: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("row").agg(F.sum("n").alias("rank")), "row")
 
 
-def with_roots(shared: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def open_sketches(shared: DataFrame, roots: DataFrame) -> DataFrame:
     """`shared` with the root of each row's group of similar texts, by `roots`
-    (node, root), and for each sketch and root in it the most central row."""
+    (node, root), without the sketches that only one group has. Of sketches that
+    the same rows have, as those of a repeated line, one is enough."""
+    shared = shared.select("sketch", "row", "n", "rank")
     rooted = saved(shared.join(roots, F.col("row") == F.col("node"), "left").select(
         "sketch", "row", "n", "rank", F.coalesce("root", "row").alias("root")), "rooted")
-    return rooted, rooted.groupBy("sketch", "root").agg(F.max(F.struct("rank", "row")).getField("row").alias("row"))
+    several = rooted.groupBy("sketch").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("row")).alias("rows")).where("low < high")
+    telling = several.groupBy("size", "rows", "low", "high").agg(F.min("sketch").alias("sketch")).select("sketch")
+    return saved(rooted.join(telling, "sketch", "left_semi"), "open")
+
+
+def with_centres(rooted: DataFrame) -> DataFrame:
+    """Blocks of the rows of each sketch, each with the sketch's most central row
+    as right: sketch, block, row, root, right."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    central = central_rows(rooted).select("sketch", (-F.col("top.minus")).alias("row"))
+    lefts = rooted.select("sketch", F.pmod(F.xxhash64("row"), blocks).alias("block"), "row", "root", F.lit(False).alias("right"))
+    return lefts.unionAll(rooted.join(central, ["sketch", "row"], "left_semi").select(
+        "sketch", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "row", "root", F.lit(True).alias("right")))
+
+
+def with_each_other(rooted: DataFrame) -> DataFrame:
+    """Blocks in which any two rows of a sketch meet: sketch, block, row, root, right.
+
+    A sketch's rows are dealt to parts, and there is a block for each two parts,
+    the second one as right, and one for each part alone.
+    """
+    parts = F.ceil(F.col("n") / BLOCK)
+    dealt = rooted.select("sketch", "row", "root", parts.alias("parts"), F.pmod(F.xxhash64("row"), parts).alias("part"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    return met.select("sketch", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("block"),
+                      "row", "root", (F.col("part") > F.col("other")).alias("right"))
 
 
-def open_pairs(rooted: DataFrame, central: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of rows that share a sketch, are not connected yet and may be
-    similar by n_words, signs and bag of `nodes`.
+def open_pairs(placed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of rows that meet in a block of `placed`, are not connected yet
+    and may be similar by n_words, signs and bag of `nodes`.
 
-    A row is paired with the most central row of every other group of similar
-    texts that has its sketch, however many there are. Where a passage in many
-    different texts gives them a common sketch, its rows and centres are dealt to
-    blocks, and each block of rows meets each block of centres in a task of its own.
+    Each row meets those that are right, or all others where none is. Word counts
+    leave few pairs that are not similar, so their number hardly grows with that
+    of different texts which have a passage in common.
     """
-    several = central.groupBy("sketch").agg(F.count("*").alias("roots")).where("roots > 1")
-    here = rooted.join(several, "sketch").select(
-        "sketch", "row", "root", F.ceil(F.col("n") / BLOCK).alias("high"), F.ceil(F.col("roots") / BLOCK).alias("wide"))
-    place = F.xxhash64("row")
-    members = here.select("sketch", "row", "root", F.lit(False).alias("target"), F.explode(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("wide") - 1), lambda i: F.pmod(place, "high") * F.col("wide") + i)).alias("block"))
-    targets = here.join(central.select("sketch", "row"), ["sketch", "row"], "left_semi").select(
-        "sketch", "row", "root", F.lit(True).alias("target"), F.explode(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("high") - 1), lambda i: i * F.col("wide") + F.pmod(place, "wide"))).alias("block"))
-    placed = members.unionAll(targets).join(nodes.select("row", "n_words", "signs", "bag"), "row")
-    grouped = placed.repartition("sketch", "block").sortWithinPartitions("sketch", "block")
+    known = placed.join(nodes.select("row", "n_words", "signs", "bag"), "row")
+    grouped = known.repartition("sketch", "block").sortWithinPartitions("sketch", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, ["sketch", "block"]):
+            group = group.take(pa.array(np.argsort(group.column("n_words").to_numpy(), kind="stable")))
             row, root, n_words = (group.column(c).to_numpy() for c in ("row", "root", "n_words"))
-            target = group.column("target").to_numpy(zero_copy_only=False)
-            signs, bags = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint8).reshape(len(row), -1)
-                           for c in ("signs", "bag"))
-            members, right = np.flatnonzero(~target), np.flatnonzero(target)
-            step = max(1, STEP // max(1, len(right)))
-            for at in range(0, len(members), step):
-                left = members[at:at + step]
-                longer = np.maximum(n_words[left][:, None], n_words[right])
-                shorter = np.minimum(n_words[left][:, None], n_words[right])
-                x, y = np.nonzero((root[left][:, None] != root[right]) & (shorter >= similarity * longer - 1e-6))
-                longer, x, y = longer[x, y], left[x], right[y]
+            if (root == root[0]).all():
+                continue
+            signs = np.frombuffer(b"".join(group.column("signs").to_pylist()), np.uint8).reshape(len(row), -1)
+            bags = open_bags(group.column("bag").to_pylist())
+            coarse = np.minimum(bags.reshape(len(row), -1, COARSE).sum(axis=1), 255).astype(np.uint8)
+            sizes, coarse_sizes = bags.sum(axis=1, dtype=np.int64), coarse.sum(axis=1, dtype=np.int64)
+            right = group.column("right").to_numpy(zero_copy_only=False)
+            alone = not right.any()
+            lefts, rights = (np.arange(len(row)),) * 2 if alone else (np.flatnonzero(~right), np.flatnonzero(right))
+            step = max(1, STEP // max(1, len(rights)))
+            for at in range(0, len(lefts), step):
+                left = lefts[at:at + step]
+                # Both are sorted by their numbers of words.
+                low, high = similarity * n_words[left[0]] - 1e-6, (n_words[left[-1]] + 1e-6) / similarity
+                near = rights[np.searchsorted(n_words[rights], low):np.searchsorted(n_words[rights], high, side="right")]
+                longer = np.maximum(n_words[left][:, None], n_words[near])
+                shorter = np.minimum(n_words[left][:, None], n_words[near])
+                likely = (root[left][:, None] != root[near]) & (shorter >= similarity * longer - 1e-6)
+                if alone:
+                    likely &= left[:, None] < near
+                x, y = np.nonzero(likely)
+                longer, x, y = longer[x, y], left[x], near[y]
                 likely = (signs[x] == signs[y]).sum(axis=1) >= least_agreement(longer, similarity)
                 longer, x, y = longer[likely], x[likely], y[likely]
-                likely = least_edits(bags[x], bags[y]) <= (1 - similarity) * longer + 1e-6
-                a, b = row[x[likely]], row[y[likely]]
+                limit = (1 - similarity) * longer + 1e-6
+                likely = least_edits(coarse, coarse_sizes, x, y) <= limit
+                limit, x, y = limit[likely], x[likely], y[likely]
+                if not len(x):
+                    continue
+                (own, i), (other, j) = (np.unique(places, return_inverse=True) for places in (x, y))
+                edits = np.maximum(sizes[x], sizes[y]) - common_counts(bags[own], bags[other])[i, j]
+                a, b = row[x[edits <= limit]], row[y[edits <= limit]]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -332,10 +399,11 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     words are one text, so null, empty and blank texts form one group, and
     repeated rows fall into their own.
 
-    Texts that share a sketch are first compared with the most central of them,
-    which connects most copies without looking at all pairs. Then each text is
-    compared with the centre of every other group that has one of its sketches,
-    unless their words' numbers or signs show that they can't be similar.
+    Each text is first compared with the most central one that shares a sketch
+    with it, which connects most copies without looking at all pairs. Where a
+    sketch is left with several groups, its texts are compared with its own most
+    central one. Then any two texts of different groups that share a sketch are
+    compared, unless their words' numbers or signs show that they can't be similar.
     """
     docs = numbered(lasting(docs.select("doc_id", "text")))
     table = saved(sketch_table(docs), "sketches")
@@ -343,11 +411,12 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     nodes = table.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
     shared = saved(common_sketches(nodes.select("row", F.explode("sketches").alias("sketch"))), "ranked")
     texts = compressed(docs)
-    links = saved(verified_links(texts, saved(central_pairs(shared), "pairs"), similarity), "links")
-    roots = connected_components(links)
-    rooted, central = with_roots(shared, roots)
-    pairs = open_pairs(rooted, central, nodes, similarity)
-    roots = connected_components(links.unionAll(verified_links(texts, saved(pairs, "pairs"), similarity)))
+    roots = connected_components(verified_links(texts, saved(central_pairs(shared), "pairs"), similarity))
+    for meet in (with_centres, with_each_other):
+        shared = open_sketches(shared, roots)
+        pairs = saved(open_pairs(meet(shared), nodes, similarity), "pairs")
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(known.unionAll(verified_links(texts, pairs, similarity)))
     classes = saved(copies.join(roots, "node", "left").select("content", F.coalesce("root", "node").alias("keep_row")),
                     "classes")
     members = saved(table.select("row", "doc_id", "content").join(classes, "content").drop("content"), "members")

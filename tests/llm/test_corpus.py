@@ -118,6 +118,34 @@ def test_common_passage_adds_few_pairs_and_hides_no_copy(spark):
     assert many < 2.6 * few
 
 
+def test_a_repeated_line_adds_few_pairs(spark, monkeypatch):
+    """Three quarters of each text are one line, again and again; the rest differs."""
+    texts = [f"{prose(65)} {'all rights reserved here. ' * 45}" for _ in range(300)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).checkpoint()
+    compared = []
+    plain = near_dedup.verified_links
+
+    def counted(texts, pairs, similarity):
+        compared.append(pairs.count())
+        return plain(texts, pairs, similarity)
+
+    monkeypatch.setattr(near_dedup, "verified_links", counted)
+    assert near_dedup.near_dedup(frame).count() == 300
+    assert sum(compared) < 3 * 300
+
+
+def test_copies_unlike_the_centre_of_their_groups_are_found(spark):
+    """Two families of edited copies are linked only by two texts that are no centre."""
+    first = prose(200).split()
+    middle = [*(f"middle{i}" for i in range(36)), *first[36:]]
+    second = [*middle[:164], *(f"second{i}" for i in range(36))]
+    last = [*second[:36], *(f"last{i}" for i in range(36)), *second[72:]]
+    chain = [" ".join(words) for words in (first, middle, second, last)]
+    copies = [edited(text, 4, f"end{i}x{k}") for i, text in enumerate((chain[0], chain[3])) for k in range(15)]
+    frame = spark.createDataFrame(list(enumerate(chain + copies)), "doc_id long, text string").repartition(2).checkpoint()
+    assert {r.group_size for r in near_dedup.near_groups(frame).collect()} == {34}
+
+
 def test_copies_that_share_only_a_common_passage_are_found(spark):
     """Most of each text is one form; the copies differ in most of what was filled in."""
     form = prose(150)
