@@ -86,19 +86,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start), texts.slice(start)
 
 
-def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of each key, from batches that are sorted by the columns `keys`."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by the columns `keys`, cut anew so that each key's rows stay together."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        whole = pa.concat_batches([*rest, batch])
-        changes = np.zeros(whole.num_rows - 1, bool)
+        rest.append(batch)
+        changes = np.zeros(batch.num_rows, bool)
         for key in keys:
-            values = whole.column(key).to_numpy()
-            changes |= values[1:] != values[:-1]
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
-        for start, end in zip(starts, starts[1:]):
-            yield whole.slice(start, end - start)
-        rest = [whole.slice(starts[-1])]
-    yield from rest
+            values = batch.column(key).to_numpy()
+            changes[1:] |= values[1:] != values[:-1]
+            changes[0] |= len(rest) > 1 and values[0] != rest[-2].column(key)[-1].as_py()
+        starts = np.flatnonzero(changes)
+        if len(starts):
+            last = int(starts[-1])
+            yield pa.concat_batches([*rest[:-1], batch.slice(0, last)])
+            rest = [batch.slice(last)]
+    if rest:
+        yield pa.concat_batches(rest)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.components import connected_components
 from closingbell.llm.cutting import compressed, unpack
-from closingbell.llm.frames import free_name, key_groups, lasting, numbered, saved, slices
+from closingbell.llm.frames import free_name, lasting, numbered, saved, slices, whole_groups
 from closingbell.llm.wordhash import mix, sequence_hashes, text_bytes, word_hashes
 
 RUN = 5
@@ -30,10 +30,13 @@ SIMILARITY = 0.8
 PARTS, ORDERS = 8, 16
 # Bytes that tell whether two texts are worth comparing.
 SIGNS = 64
-# Bins of word counts, which tell apart texts that have a passage in common, and
-# the coarser ones that are compared first.
-BAG, COARSE = 4096, 128
-# So many texts with a common sketch meet so many others in one task at once.
+# Bins of word counts, which tell apart texts that have a passage in common.
+BAG = 128
+# So many of the most frequent words are known to every task.
+FREQUENT = 1 << 18
+# So many of their rarest words must two texts have in common.
+COMMON = 8
+# So many texts with a common word meet so many others in one task at once.
 BLOCK = 4096
 # So many pairs of them are looked at in one step.
 STEP = 1 << 18
@@ -116,7 +119,7 @@ def sketch_table(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(content, pa.binary()),
                  pa.array(counts, pa.int64()), pa.array([x.tobytes() for x in signs], pa.binary()),
-                 pa.array(word_bags(words, bounds), pa.binary()), lists],
+                 pa.array([x.tobytes() for x in word_bags(words, bounds)], pa.binary()), lists],
                 names=["row", "doc_id", "content", "n_words", "signs", "bag", "sketches"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -139,23 +142,11 @@ def fingerprints(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_bags(words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """How many words of each text fall into each of BAG bins, 255 at most: the
-    numbers of the bins that have any, then their counts."""
+def word_bags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many words of each text fall into each of BAG bins, 255 at most."""
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    places, counts = np.unique(text_of * BAG + (words % np.uint64(BAG)).astype(np.int64), return_counts=True)
-    bins, counts = (places % BAG).astype(np.uint16), np.minimum(counts, 255).astype(np.uint8)
-    starts = np.searchsorted(places, np.arange(len(bounds)) * BAG)
-    return [bins[a:b].tobytes() + counts[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
-
-
-def open_bags(bags: list[bytes]) -> np.ndarray:
-    """A row of BAG counts for each result of `word_bags`."""
-    out = np.zeros((len(bags), BAG), np.uint8)
-    for counts, bag in zip(out, bags):
-        n = len(bag) // 3
-        counts[np.frombuffer(bag, np.uint16, n)] = np.frombuffer(bag, np.uint8, n, 2 * n)
-    return out
+    counts = np.bincount(text_of * BAG + (words % np.uint64(BAG)).astype(np.int64), minlength=BAG * (len(bounds) - 1))
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BAG)
 
 
 def least_edits(bags: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -164,18 +155,6 @@ def least_edits(bags: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarra
     return np.maximum(sizes[a], sizes[b]) - np.minimum(bags[a], bags[b]).sum(axis=1, dtype=np.int64)
 
 
-def common_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sum of the lesser counts of each row of a and each row of b."""
-    total = np.zeros((len(a), len(b)), np.float32)
-    for least in range(1, 256):
-        both = (a.max(axis=0) >= least) & (b.max(axis=0) >= least)
-        if not both.any():
-            break
-        a, b = a[:, both], b[:, both]
-        total += (a >= least).astype(np.float32) @ (b >= least).astype(np.float32).T
-    return total
-
-
 def least_agreement(longer: np.ndarray, similarity: float) -> np.ndarray:
     """In how many signs similar texts agree at least, by the words of the longer.
 
@@ -236,9 +215,14 @@ def edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
     return min(score, limit + 1)
 
 
+def most_edits(n_words: int, similarity: float) -> int:
+    """So many edits at most turn a text of n_words into a similar one that is no longer."""
+    return int((1 - similarity) * n_words + 1e-9)
+
+
 def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether at most 1 - similarity of the longer text's words need an edit."""
-    limit = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
+    limit = most_edits(max(len(a), len(b)), similarity)
     return edit_distance(a, b, limit) <= limit
 
 
@@ -299,94 +283,144 @@ def common_sketches(keys: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("row").agg(F.sum("n").alias("rank")), "row")
 
 
-def open_sketches(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """`shared` with the root of each row's group of similar texts, by `roots`
-    (node, root), without the sketches that only one group has. Of sketches that
-    the same rows have, as those of a repeated line, one is enough."""
-    shared = shared.select("sketch", "row", "n", "rank")
-    rooted = saved(shared.join(roots, F.col("row") == F.col("node"), "left").select(
-        "sketch", "row", "n", "rank", F.coalesce("root", "row").alias("root")), "rooted")
-    several = rooted.groupBy("sketch").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("row")).alias("rows")).where("low < high")
-    telling = several.groupBy("size", "rows", "low", "high").agg(F.min("sketch").alias("sketch")).select("sketch")
-    return saved(rooted.join(telling, "sketch", "left_semi"), "open")
+def word_marks(packed: pa.Scalar) -> np.ndarray:
+    """A hash of each word of a compressed text, repeated words told apart by their occurrence."""
+    data = np.frombuffer(unpack(packed.as_py()), np.uint8)
+    words = word_hashes(data, np.array([0, len(data)]))[0]
+    return mix(words + occurrences(words, np.zeros(len(words), np.int64)).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
 
-def with_centres(rooted: DataFrame) -> DataFrame:
-    """Blocks of the rows of each sketch, each with the sketch's most central row
-    as right: sketch, block, row, root, right."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    central = central_rows(rooted).select("sketch", (-F.col("top.minus")).alias("row"))
-    lefts = rooted.select("sketch", F.pmod(F.xxhash64("row"), blocks).alias("block"), "row", "root", F.lit(False).alias("right"))
-    return lefts.unionAll(rooted.join(central, ["sketch", "row"], "left_semi").select(
-        "sketch", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "row", "root", F.lit(True).alias("right")))
+def frequent_marks(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The FREQUENT marks that most of `texts` (packed) have, sorted, and how many have each."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [], 0
+            for i, packed in enumerate(batch.column("packed"), 1):
+                held.append(word_marks(packed))
+                size += len(held[-1])
+                if size > STEP or i == batch.num_rows:
+                    marks, counts = np.unique(np.concatenate(held), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(counts)], names=["mark", "n"])
+                    held, size = [], 0
+
+    counts = texts.select("packed").mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    most = counts.where("n > 1").orderBy(F.desc("n"), "mark").limit(FREQUENT).toArrow()
+    marks, counts = most.column("mark").to_numpy().view(np.uint64), most.column("n").to_numpy()
+    order = np.argsort(marks)
+    return marks[order], counts[order]
+
+
+def rare_marks(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest marks of each of `texts` (row, packed), so many that similar texts
+    have COMMON of them in common, or all they share: row, mark and place, the
+    number of rarer ones.
+
+    Similar texts share all but 1 - `similarity` of the longer one's words. So if
+    both are put in the same order, at most that part of each stands before or
+    between the first ones they share. Rare words come first, so that few other
+    texts have them. How well frequencies are known changes the number of texts
+    that meet, not the result.
+    """
+    frequent, counts = frequent_marks(texts)
 
-def with_each_other(rooted: DataFrame) -> DataFrame:
-    """Blocks in which any two rows of a sketch meet: sketch, block, row, root, right.
-
-    A sketch's rows are dealt to parts, and there is a block for each two parts,
-    the second one as right, and one for each part alone.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, packed in zip(batch.column("row"), batch.column("packed"), strict=True):
+                marks = word_marks(packed)
+                often = np.zeros(len(marks), np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, marks), len(frequent) - 1)
+                    often = np.where(frequent[at] == marks, counts[at], 0)
+                first = marks[np.lexsort((marks, often))[:most_edits(len(marks), similarity) + COMMON]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), row.as_py(), np.int64)), pa.array(first.view(np.int64)),
+                     pa.array(np.arange(len(first), dtype=np.int32))], names=["row", "mark", "place"])
+
+    return texts.select("row", "packed").mapInArrow(read, "row long, mark long, place int")
+
+
+def in_blocks(marks: DataFrame) -> DataFrame:
+    """Blocks in which any two rows of a mark meet, from `marks` (row, mark, place,
+    root, n, the number of the mark's rows): mark, block, row, place, root, side.
+
+    A mark's rows are dealt to parts. There is a block for each part alone, with
+    side 0, and one for each two parts, whose rows meet those of the other side.
     """
     parts = F.ceil(F.col("n") / BLOCK)
-    dealt = rooted.select("sketch", "row", "root", parts.alias("parts"), F.pmod(F.xxhash64("row"), parts).alias("part"))
+    dealt = marks.select("mark", "row", "place", "root", parts.alias("parts"), F.pmod(F.xxhash64("row"), parts).alias("part"))
     met = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    return met.select("sketch", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("block"),
-                      "row", "root", (F.col("part") > F.col("other")).alias("right"))
+    return met.select("mark", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("block"),
+                      "row", "place", "root", F.signum(F.col("part") - F.col("other")).cast("int").alias("side"))
 
 
-def open_pairs(placed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of rows that meet in a block of `placed`, are not connected yet
-    and may be similar by n_words, signs and bag of `nodes`.
+def open_pairs(texts: DataFrame, nodes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of `texts` (row, packed) that are not connected yet by `roots`
+    (node, root) and may be similar by n_words, signs and bag of `nodes`, with
+    edits, the least number that these allow.
 
-    Each row meets those that are right, or all others where none is. Word counts
-    leave few pairs that are not similar, so their number hardly grows with that
-    of different texts which have a passage in common.
+    Only texts with a rare word in common meet, and pairs need several of them, so a
+    passage that very many different texts have does not bring them all together.
     """
-    known = placed.join(nodes.select("row", "n_words", "signs", "bag"), "row")
-    grouped = known.repartition("sketch", "block").sortWithinPartitions("sketch", "block")
+    known = texts.select("row").join(roots, F.col("row") == F.col("node"), "left").select(
+        "row", F.coalesce("root", "row").alias("root"))
+    marks = saved(rare_marks(texts, similarity).join(known, "row"), "marks")
+    several = marks.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    met = in_blocks(marks.join(several.where("low < high").select("mark", "n"), "mark"))
+    placed = met.join(nodes.select("row", "n_words", "signs", "bag"), "row")
+    grouped = placed.repartition("mark", "block").sortWithinPartitions("mark", "block", "n_words")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_groups(batches, ["sketch", "block"]):
-            group = group.take(pa.array(np.argsort(group.column("n_words").to_numpy(), kind="stable")))
-            row, root, n_words = (group.column(c).to_numpy() for c in ("row", "root", "n_words"))
-            if (root == root[0]).all():
-                continue
-            signs = np.frombuffer(b"".join(group.column("signs").to_pylist()), np.uint8).reshape(len(row), -1)
-            bags = open_bags(group.column("bag").to_pylist())
-            coarse = np.minimum(bags.reshape(len(row), -1, COARSE).sum(axis=1), 255).astype(np.uint8)
-            sizes, coarse_sizes = bags.sum(axis=1, dtype=np.int64), coarse.sum(axis=1, dtype=np.int64)
-            right = group.column("right").to_numpy(zero_copy_only=False)
-            alone = not right.any()
-            lefts, rights = (np.arange(len(row)),) * 2 if alone else (np.flatnonzero(~right), np.flatnonzero(right))
-            step = max(1, STEP // max(1, len(rights)))
-            for at in range(0, len(lefts), step):
-                left = lefts[at:at + step]
-                # Both are sorted by their numbers of words.
-                low, high = similarity * n_words[left[0]] - 1e-6, (n_words[left[-1]] + 1e-6) / similarity
-                near = rights[np.searchsorted(n_words[rights], low):np.searchsorted(n_words[rights], high, side="right")]
-                longer = np.maximum(n_words[left][:, None], n_words[near])
-                shorter = np.minimum(n_words[left][:, None], n_words[near])
-                likely = (root[left][:, None] != root[near]) & (shorter >= similarity * longer - 1e-6)
-                if alone:
-                    likely &= left[:, None] < near
-                x, y = np.nonzero(likely)
-                longer, x, y = longer[x, y], left[x], near[y]
-                likely = (signs[x] == signs[y]).sum(axis=1) >= least_agreement(longer, similarity)
-                longer, x, y = longer[likely], x[likely], y[likely]
-                limit = (1 - similarity) * longer + 1e-6
-                likely = least_edits(coarse, coarse_sizes, x, y) <= limit
-                limit, x, y = limit[likely], x[likely], y[likely]
-                if not len(x):
-                    continue
-                (own, i), (other, j) = (np.unique(places, return_inverse=True) for places in (x, y))
-                edits = np.maximum(sizes[x], sizes[y]) - common_counts(bags[own], bags[other])[i, j]
-                a, b = row[x[edits <= limit]], row[y[edits <= limit]]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return grouped.mapInArrow(search, "a long, b long").distinct()
+        for groups in whole_groups(batches, ["mark", "block"]):
+            mark, block, row, place, root, side, n_words = (
+                groups.column(c).to_numpy() for c in ("mark", "block", "row", "place", "root", "side", "n_words"))
+            signs, bags = (np.frombuffer(b"".join(groups.column(c).to_pylist()), np.uint8).reshape(len(row), -1)
+                           for c in ("signs", "bag"))
+            sizes, left_over = bags.sum(axis=1, dtype=np.int64), n_words - place
+            first = np.arange(len(row))
+            # Each row meets the next one, then the one after that, until the group
+            # ends or texts get too long.
+            for step in range(1, len(row)):
+                first = first[first < len(row) - step]
+                then = first + step
+                first = first[(mark[first] == mark[then]) & (block[first] == block[then])
+                              & (n_words[first] >= similarity * n_words[then] - 1e-6)]
+                if not len(first):
+                    break
+                x, y = first, first + step
+                # Fewer than COMMON words they share come before one that counts.
+                likely = ((root[x] != root[y]) & ((side[x] == 0) | (side[x] != side[y]))
+                          & (np.minimum(left_over[x], left_over[y]) + COMMON > similarity * n_words[y] - 1e-6))
+                x, y = x[likely], y[likely]
+                likely = (signs[x] == signs[y]).sum(axis=1) >= least_agreement(n_words[y], similarity)
+                x, y = x[likely], y[likely]
+                edits = least_edits(bags, sizes, x, y)
+                likely = edits <= (1 - similarity) * n_words[y] + 1e-6
+                if likely.any():
+                    a, b = row[x[likely]], row[y[likely]]
+                    needed = np.minimum(np.ceil(similarity * n_words[y[likely]] - 1e-6).astype(np.int64), COMMON)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), edits[likely], needed)],
+                        names=["a", "b", "edits", "needed"])
+
+    found = grouped.mapInArrow(search, "a long, b long, edits long, needed long")
+    return found.groupBy("a", "b", "edits", "needed").count().where("count >= needed").select("a", "b", "edits")
+
+
+def between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `pairs` (a, b, edits) whose rows are in different groups by `roots`
+    (node, root), with these groups as low and high."""
+    for own in ("a", "b"):
+        known = roots.select(F.col("node").alias(own), F.col("root").alias(f"{own}_root"))
+        pairs = pairs.join(known, own, "left").withColumn(f"{own}_root", F.coalesce(f"{own}_root", own))
+    return pairs.where("a_root != b_root").select(
+        "a", "b", "edits", F.least("a_root", "b_root").alias("low"), F.greatest("a_root", "b_root").alias("high"))
+
+
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """The pair with the fewest edits of each two groups, from `between_groups`."""
+    best = pairs.groupBy("low", "high").agg(F.min(F.struct("edits", "a", "b")).alias("best"))
+    return best.select("best.a", "best.b")
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -400,23 +434,24 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     repeated rows fall into their own.
 
     Each text is first compared with the most central one that shares a sketch
-    with it, which connects most copies without looking at all pairs. Where a
-    sketch is left with several groups, its texts are compared with its own most
-    central one. Then any two texts of different groups that share a sketch are
-    compared, unless their words' numbers or signs show that they can't be similar.
+    with it, which connects most copies without looking at all pairs. Then any two
+    of these texts that are in different groups are compared, unless their rarest
+    words, their words' numbers or signs show that they can't be similar. The
+    likeliest pair of each two groups comes first, since one link is enough.
     """
     docs = numbered(lasting(docs.select("doc_id", "text")))
     table = saved(sketch_table(docs), "sketches")
     copies = table.groupBy("content").agg(F.min("row").alias("node"))
     nodes = table.join(copies.select(F.col("node").alias("row")), "row", "left_semi")
     shared = saved(common_sketches(nodes.select("row", F.explode("sketches").alias("sketch"))), "ranked")
-    texts = compressed(docs)
+    texts = saved(compressed(docs).select("row", "packed").hint("merge").join(
+        shared.select("row").distinct(), "row", "left_semi"), "texts")
     roots = connected_components(verified_links(texts, saved(central_pairs(shared), "pairs"), similarity))
-    for meet in (with_centres, with_each_other):
-        shared = open_sketches(shared, roots)
-        pairs = saved(open_pairs(meet(shared), nodes, similarity), "pairs")
+    pairs = saved(open_pairs(texts, nodes, roots, similarity), "open")
+    for chosen in (likeliest, lambda left: left.select("a", "b")):
+        some = saved(chosen(between_groups(pairs, roots)), "pairs")
         known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = connected_components(known.unionAll(verified_links(texts, pairs, similarity)))
+        roots = connected_components(known.unionAll(verified_links(texts, some, similarity)))
     classes = saved(copies.join(roots, "node", "left").select("content", F.coalesce("root", "node").alias("keep_row")),
                     "classes")
     members = saved(table.select("row", "doc_id", "content").join(classes, "content").drop("content"), "members")

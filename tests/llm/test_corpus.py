@@ -118,6 +118,25 @@ def test_common_passage_adds_few_pairs_and_hides_no_copy(spark):
     assert many < 2.6 * few
 
 
+def test_a_common_passage_does_not_bring_all_texts_together(spark, monkeypatch):
+    """Half of each text is one passage; only texts 0 and 1 have other words in common."""
+    texts = [f"{SHARED} {' '.join(f'own{max(i, 1)}x{k}' for k in range(60))}" for i in range(400)]
+    texts[0] = edited(texts[0], 12)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).checkpoint()
+    met = []
+    plain = near_dedup.in_blocks
+
+    def counted(marks):
+        blocks = plain(marks)
+        met.append(sum(r["count"] ** 2 for r in blocks.groupBy("mark", "block").count().collect()))
+        return blocks
+
+    monkeypatch.setattr(near_dedup, "in_blocks", counted)
+    groups = {r.doc_id: r.keep_id for r in near_dedup.near_groups(frame).collect()}
+    assert groups[0] == groups[1] and len(set(groups.values())) == 399
+    assert sum(met) < 400
+
+
 def test_a_repeated_line_adds_few_pairs(spark, monkeypatch):
     """Three quarters of each text are one line, again and again; the rest differs."""
     texts = [f"{prose(65)} {'all rights reserved here. ' * 45}" for _ in range(300)]
