Count the versions of a key by hashes instead of whole records

Symptom: key_conflicts_in_batches shuffled nearly three times as much as it reads.
Evidence: to count the different records of each key, every record went through a shuffle with all its columns: 110 of 131 MB for 46 MB of records.
Fix: records are told apart by a 64-bit hash of all their columns, as the merge does when it refuses such keys, so only the key and the hash are shuffled. Nothing is broadcast.
Effect: at 1 GB of input CPU 262 -> 290 s, shuffle 1.43 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1026 -> 852 s, shuffle 8.69 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 282 -> 268 s, shuffle 1.40 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -9,7 +9,7 @@ gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import trade_day
@@ -59,16 +59,21 @@ def quarantine_price_records(records: DataFrame) -> DataFrame:
         .select("batch_id", "fetched_at", "date", "symbol", "reason", "copies")
 
 
+def record_hash(records: DataFrame, batch: str = "batch_id") -> Column:
+    """A hash of all columns of a record but its `batch`, by which the records of a
+    key are told apart. Null equals null and NaN equals NaN."""
+    cols = [F.col(c) for c in RECORD_COLUMNS if c in records.columns and c != batch]
+    # A hash skips nulls, so their places are hashed too.
+    return F.xxhash64(*cols, *[c.isNull() for c in cols])
+
+
 def record_hashes(valid: DataFrame, batch: str = "batch_id") -> DataFrame:
     """For each key of each batch the least and the greatest hash of its records.
 
     They differ where a batch reports a key in two ways, in any column. Copies of
-    a record don't, null equals null and NaN equals NaN. Only these few bytes of
-    a record are moved to find out.
+    a record don't. Only these few bytes of a record are moved to find out.
     """
-    cols = [F.col(c) for c in RECORD_COLUMNS if c in valid.columns and c != batch]
-    # A hash skips nulls, so their places are hashed too.
-    record = F.xxhash64(*cols, *[c.isNull() for c in cols])
+    record = record_hash(valid, batch)
     return valid.groupBy(batch, "trade_date", "symbol").agg(F.min(record).alias("least"), F.max(record).alias("greatest"))
 
 
@@ -81,10 +86,11 @@ def fail_on_conflicts(hashes: DataFrame) -> None:
 
 
 def key_conflicts_in_batches(records: DataFrame) -> DataFrame:
-    """Keys for which one batch reports two or more distinct valid records."""
+    """Keys for which one batch reports two or more distinct valid records. They are
+    counted by their hashes, so that whole records needn't be moved."""
     valid = valid_price_records(records)
-    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c in records.columns])
-    versions = valid.groupBy("batch_id", "trade_date", "symbol").agg(F.count_distinct(record).alias("versions"))
+    hashed = valid.select("batch_id", "trade_date", "symbol", record_hash(valid).alias("record"))
+    versions = hashed.groupBy("batch_id", "trade_date", "symbol").agg(F.count_distinct("record").alias("versions"))
     return versions.where(F.col("versions") > 1).select(
         "batch_id", F.col("trade_date").alias("date"), "symbol", "versions")
 

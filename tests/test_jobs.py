@@ -123,3 +123,16 @@ def test_conflicting_batch_is_refused(spark, tmp_path):
     with pytest.raises(merge.KeyConflictError):
         jobs.upsert_price_batches(store, base)
     assert not store.exists("stock_price")
+
+
+def test_versions_of_a_key_are_told_apart_by_any_column(spark):
+    """Null, NaN and both zeros equal themselves; a missing batch_id is a batch of its own."""
+    nan = float("nan")
+    rows = [(1, "2024-01-02", "A", nan, None), (1, "2024-01-02", "A", nan, None), (1, "2024-01-02", "A", None, nan),
+            (1, "2024-01-02", "A", None, 1.0), (1, "2024-01-02T00:00", "A", None, 1.0),
+            (1, "2024-01-02", "B", 0.0, 1.0), (1, "2024-01-02", "B", -0.0, 1.0), (2, "2024-01-02", "B", 3.0, 1.0),
+            (None, "2024-01-03", "C", 1.0, 1.0), (None, "2024-01-03", "C", 1.0, 2.0),
+            (1, "2024-01-04", None, 1.0, 1.0), (1, "2024-01-04", None, 1.0, 2.0), (1, "soon", "D", 1.0, 1.0), (1, "soon", "D", 1.0, 2.0)]
+    records = spark.createDataFrame(rows, "batch_id long, date string, symbol string, close double, volume double")
+    found = {(r.batch_id, str(r.date), r.symbol, r.versions) for r in merge.key_conflicts_in_batches(records).collect()}
+    assert found == {(1, "2024-01-02", "A", 4), (None, "2024-01-03", "C", 2)}

@@ -45,3 +45,8 @@ def test_as_of_filter_reaches_both_scans(spark, sf001):
 def test_projection_prunes_columns(spark, sf001):
     text = plan(reports.prices_without_rate(spark, sf001))
     assert "ReadSchema: struct<date:date,symbol:string,close:double>" in text
+
+
+def test_key_conflicts_do_not_move_whole_records(spark, sf001):
+    exchanges = [line for line in plan(reports.key_conflicts_in_batches(spark, sf001)).splitlines() if "Exchange " in line]
+    assert exchanges and all("symbol" in line and "close" not in line for line in exchanges)
